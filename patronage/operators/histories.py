@@ -171,10 +171,9 @@ def month_end_holdings(df: DataFrame, key: str, time: str, state: str) -> DataFr
     end_month = F.coalesce(
         F.add_months(F.trunc(F.col("__until"), "month"), -1), F.trunc(last_month, "month")
     )
-    return levels.select(
-        F.last_day(F.explode(F.sequence(start_month, end_month, F.expr("interval 1 month")))).alias(
-            "month_end"
-        ),
+    months = levels.select(
+        F.explode(F.sequence(start_month, end_month, F.expr("interval 1 month"))).alias("__month"),
         state,
         F.col("holders").cast("bigint").alias("holders"),
     )
+    return months.select(F.last_day("__month").alias("month_end"), state, "holders")
