@@ -501,6 +501,24 @@ WHERE purchases = (SELECT MAX(purchases) FROM c c2 WHERE c2.month_start = c.mont
 """
 
 
+def daily_revenue(purchases: DataFrame, menu: DataFrame) -> DataFrame:
+    """Items (all rows, unknown products included) and revenue per purchase date."""
+    return (
+        purchases.where(F.col(DATE).isNotNull())
+        .select(DATE, PID)
+        .join(menu.select(PID, PRICE), PID, "left")
+        .groupBy(DATE)
+        .agg(F.count(F.lit(1)).alias("items"), F.sum(PRICE).cast(AMOUNT).alias("revenue"))
+    )
+
+
+DAILY_REVENUE_SQL = """
+SELECT p.order_date, COUNT(*) AS items, CAST(SUM(m.price) AS DECIMAL(38,2)) AS revenue
+FROM purchases p LEFT JOIN menu m ON p.product_id = m.product_id
+WHERE p.order_date IS NOT NULL GROUP BY p.order_date
+"""
+
+
 def approx_daily_visitors(purchases: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct customers per purchase date (HyperLogLog++, one
     small sketch per date merged across partitions)."""
@@ -658,6 +676,10 @@ def run_top_products_per_month(spark: SparkSession, tables_dir: str) -> DataFram
     return top_products_per_month(*_load(spark, tables_dir, "purchases", "menu"))
 
 
+def run_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return daily_revenue(*_load(spark, tables_dir, "purchases", "menu"))
+
+
 def run_approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_daily_visitors(*_load(spark, tables_dir, "purchases"))
 
