@@ -50,6 +50,11 @@ from patronage.operators.spines import category_counts, date_spine, dense_counts
 from patronage.sources.tables import read_table
 
 OID, CID = "order_id", "customer_id"
+# Schema of the cleaned deliveries table.
+CLEAN_DELIVERIES_SCHEMA = (
+    "order_id BIGINT, runner_id BIGINT, pickup_time TIMESTAMP_NTZ, distance DECIMAL(10,2), "
+    "duration BIGINT, cancellation STRING"
+)
 DEFAULT_PRODUCTS = ("Meatlovers", "Vegetarian")
 
 

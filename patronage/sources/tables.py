@@ -42,12 +42,14 @@ def declared_schema(name: str) -> StructType:
     return StructType.fromDDL(TABLE_SCHEMAS[name])
 
 
-def check_schema(df: DataFrame, expected: StructType, name: str = "table") -> DataFrame:
+def check_schema(df: DataFrame, expected: StructType | str, name: str = "table") -> DataFrame:
     """Return ``df`` restricted to the ``expected`` columns, in that order.
 
     Raises ``SchemaMismatchError`` when a column is missing or its type differs.
-    Extra columns are allowed and dropped.
+    Extra columns are allowed and dropped.  ``expected`` may be a DDL string.
     """
+    if isinstance(expected, str):
+        expected = StructType.fromDDL(expected)
     actual = {f.name: f.dataType for f in df.schema.fields}
     problems = []
     for field in expected.fields:
