@@ -17,11 +17,13 @@ from patronage.operators.histories import (
     time_to_event,
     transition_counts,
 )
+from patronage.operators.joins import broadcast_if_small
 from patronage.operators.lists import decode_lists, token_counts
 from patronage.operators.ranking import keep_max, modes, top_per_group
 from patronage.operators.spines import category_counts, date_spine, dense_counts, integer_spine
 
 __all__ = [
+    "broadcast_if_small",
     "category_counts",
     "date_spine",
     "decode_lists",

@@ -90,16 +90,13 @@ def transition_counts(
         )
     if not states:
         raise ValueError("non-adjacent transition counts need the list of states")
+    counted = grain.withColumns(
+        {f"__c{i}": earlier_count(grain, key, time, F.col(state) == F.lit(s)) for i, s in enumerate(states)}
+    )
     before = F.array(
-        *[
-            F.struct(
-                F.lit(s).alias("from_state"),
-                earlier_count(grain, key, time, F.col(state) == F.lit(s)).alias("c"),
-            )
-            for s in states
-        ]
+        *[F.struct(F.lit(s).alias("from_state"), F.col(f"__c{i}").alias("c")) for i, s in enumerate(states)]
     )
-    pairs = grain.select(F.col(state).alias("to_state"), N, F.explode(before).alias("p"))
+    pairs = counted.select(F.col(state).alias("to_state"), N, F.explode(before).alias("p"))
     return (
         pairs.where((F.col("p.from_state") != F.col("to_state")) & (F.col("p.c") > 0))
         .groupBy(F.col("p.from_state").alias("from_state"), "to_state")

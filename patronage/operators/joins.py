@@ -1,0 +1,19 @@
+"""Joins to derived lookup tables whose size is only known at run time."""
+
+from __future__ import annotations
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+
+def broadcast_if_small(df: DataFrame, max_rows: int) -> DataFrame:
+    """``df`` hinted for broadcast when it has at most ``max_rows`` rows, else
+    unchanged, leaving the join to a shuffle.
+
+    The size is checked with a bounded count (at most ``max_rows + 1`` rows are
+    produced), so the hint is only given to a table proven small; beyond the
+    bound the join falls back to a sort-merge join with AQE skew handling.
+    """
+    if df.limit(max_rows + 1).count() <= max_rows:
+        return F.broadcast(df)
+    return df

@@ -44,6 +44,7 @@ from patronage.functions.text import (
     split_list,
     token_id,
 )
+from patronage.operators.joins import broadcast_if_small
 from patronage.operators.lists import decode_lists, token_counts
 from patronage.operators.ranking import keep_max
 from patronage.operators.spines import category_counts, date_spine, dense_counts, integer_spine
@@ -56,6 +57,9 @@ CLEAN_DELIVERIES_SCHEMA = (
     "duration BIGINT, cancellation STRING"
 )
 DEFAULT_PRODUCTS = ("Meatlovers", "Vegetarian")
+# Distinct topping-list texts up to which their decoded labels are broadcast
+# to the item rows instead of shuffling the items.
+DECODED_LISTS_BROADCAST_ROWS = 200_000
 
 
 # --------------------------------------------------------------------------
@@ -677,12 +681,17 @@ def item_labels(
     Only the first and last token of a list are named unless ``all_tokens``.
     The label is NULL when the pizza name is unknown, exclusions is NULL, or a
     selected token is not the id of a named topping.  Lists are decoded once
-    per distinct text and joined back; ``keep`` passes extra columns through.
+    per distinct text and joined back, broadcast when the distinct texts are
+    few (checked), so the item rows are not shuffled; ``keep`` passes extra
+    columns through.
     """
     texts = items.select(F.col("exclusions").alias("list")).unionByName(
         items.select(F.col("extras").alias("list"))
     ).where(F.col("list") != "")
-    decoded = decode_lists(texts, "list", toppings, "topping_id", "topping_name", all_tokens)
+    decoded = broadcast_if_small(
+        decode_lists(texts, "list", toppings, "topping_id", "topping_name", all_tokens),
+        DECODED_LISTS_BROADCAST_ROWS,
+    )
     excl = decoded.select(F.col("list").alias("exclusions"), F.col("labels").alias("__excl"))
     extra = decoded.select(F.col("list").alias("extras"), F.col("labels").alias("__extra"))
     joined = (

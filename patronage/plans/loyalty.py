@@ -366,11 +366,13 @@ def member_days(purchases: DataFrame, members: DataFrame) -> DataFrame:
 
 def membership_ledger(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
     """Every purchase row with product name, price and ``member``: 'Y' when the
-    buyer had joined on or before the purchase date, else 'N'."""
+    buyer had joined on or before the purchase date, else 'N'.  The member
+    flag is joined on (customer, date) before the menu, so the shuffle carries
+    ids only and names are added map-side."""
     flags = member_days(purchases, members).drop("ranking")
     return (
-        purchases.join(_prices(menu), PID, "left")
-        .join(flags, [CID, DATE], "left")
+        purchases.join(flags, [CID, DATE], "left")
+        .join(_prices(menu), PID, "left")
         .select(CID, DATE, NAME, PRICE, F.coalesce(F.col("member"), F.lit("N")).alias("member"))
     )
 
@@ -391,8 +393,8 @@ def ranked_membership_ledger(
     the customer's member rows (ties share a rank, gaps follow), else NULL."""
     ranked = member_days(purchases, members)
     return (
-        purchases.join(_prices(menu), PID, "left")
-        .join(ranked, [CID, DATE], "left")
+        purchases.join(ranked, [CID, DATE], "left")
+        .join(_prices(menu), PID, "left")
         .select(
             CID,
             DATE,
