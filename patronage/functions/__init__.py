@@ -25,6 +25,7 @@ from patronage.functions.text import (
     parse_datetime_text,
     parse_distance_km,
     parse_duration_minutes,
+    parse_measure,
     replace_sentinels,
     split_list,
     strip,
@@ -45,6 +46,7 @@ __all__ = [
     "parse_datetime_text",
     "parse_distance_km",
     "parse_duration_minutes",
+    "parse_measure",
     "percentage_half_up",
     "ratio_half_up",
     "replace_sentinels",

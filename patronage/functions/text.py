@@ -51,16 +51,30 @@ def replace_sentinels(
     return F.when(cond, target).otherwise(c)
 
 
-def parse_distance_km(c: Column | str) -> Column:
-    """Distance text such as '12km', '7.5 km', '9', '4 KM' to ``decimal(10,2)``.
+def parse_measure(
+    c: Column | str,
+    unit: str,
+    number_pattern: str = PLAIN_DECIMAL,
+    dtype: str = "decimal(10,2)",
+    missing_value: int | None = 0,
+) -> Column:
+    """Unit-suffixed text to a number of type ``dtype``.
 
-    The word null gives 0; otherwise one trailing 'km' (any case) is removed and
-    a plain non-negative number is cast; anything else, NULL included, is NULL.
+    The word null gives ``missing_value``; otherwise the text is stripped, one
+    trailing ``unit`` (a regular expression, matched in any letter case) is
+    removed, the rest is stripped again and cast when it matches
+    ``number_pattern``; anything else, NULL included, is NULL.
     """
     c = _col(c)
-    number = strip(F.regexp_replace(strip(c), r"(?i)km$", ""))
-    parsed = F.when(number.rlike(PLAIN_DECIMAL), number.try_cast("decimal(10,2)"))
-    return F.when(is_null_word(c), F.lit(0).cast("decimal(10,2)")).otherwise(parsed)
+    number = strip(F.regexp_replace(strip(c), f"(?i)(?:{unit})$", ""))
+    parsed = F.when(number.rlike(number_pattern), number.try_cast(dtype))
+    return F.when(is_null_word(c), F.lit(missing_value).cast(dtype)).otherwise(parsed)
+
+
+def parse_distance_km(c: Column | str) -> Column:
+    """Distance text such as '12km', '7.5 km', '9', '4 KM' to ``decimal(10,2)``;
+    the word null gives 0, unreadable text NULL."""
+    return parse_measure(c, "km", PLAIN_DECIMAL, "decimal(10,2)", 0)
 
 
 def parse_duration_minutes(c: Column | str) -> Column:

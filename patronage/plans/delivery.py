@@ -29,7 +29,6 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import (
     sunday_week_number,
-    two_digit_hour,
     weekday_name,
     whole_minutes_between,
 )
@@ -41,7 +40,6 @@ from patronage.functions.text import (
     parse_datetime_text,
     parse_distance_km,
     parse_duration_minutes,
-    split_list,
     token_id,
 )
 from patronage.operators.joins import broadcast_if_small
