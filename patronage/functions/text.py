@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 # A plain non-negative integer and a plain non-negative decimal number.
 PLAIN_INTEGER = r"^[0-9]+$"
 PLAIN_DECIMAL = r"^[0-9]+(\.[0-9]+)?$"
+# White space removed around text: space, tab, line feed, carriage return,
+# form feed and vertical tab (the characters of the regular expression \s).
+WHITESPACE = " \t\n\r\f\u000b"
 # 'yyyy-MM-dd HH:mm:ss' and nothing else.
 DATETIME_TEXT = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
@@ -20,7 +23,7 @@ def _col(c: Column | str) -> Column:
 
 def strip(c: Column | str) -> Column:
     """Remove surrounding white space (spaces, tabs, line breaks)."""
-    return F.regexp_replace(_col(c), r"^\s+|\s+$", "")
+    return F.btrim(_col(c), F.lit(WHITESPACE))
 
 
 def is_null_word(c: Column | str) -> Column:
@@ -35,7 +38,7 @@ def is_blank(c: Column | str) -> Column:
 
 def is_missing_text(c: Column | str) -> Column:
     """True for the spellings of "no value": blank or the word null (NULL gives NULL)."""
-    return is_blank(c) | is_null_word(c)
+    return F.lower(strip(c)).isin("", "null")
 
 
 def replace_sentinels(
@@ -66,7 +69,8 @@ def parse_measure(
     ``number_pattern``; anything else, NULL included, is NULL.
     """
     c = _col(c)
-    number = strip(F.regexp_replace(strip(c), f"(?i)(?:{unit})$", ""))
+    # The shortest prefix followed by optional white space and one optional unit.
+    number = F.regexp_extract(strip(c), rf"^(.*?)\s*(?i:{unit})?$", 1)
     parsed = F.when(number.rlike(number_pattern), number.try_cast(dtype))
     return F.when(is_null_word(c), F.lit(missing_value).cast(dtype)).otherwise(parsed)
 
@@ -85,8 +89,9 @@ def parse_duration_minutes(c: Column | str) -> Column:
     """
     c = _col(c)
     text = strip(c)
+    # The text before the first 'm' or 'M', without the white space ending it.
     number = F.when(
-        F.lower(text).contains("min"), strip(F.regexp_extract(text, r"^([^mM]*)", 1))
+        F.lower(text).contains("min"), F.regexp_extract(text, r"^([^mM]*?)\s*[mM]", 1)
     ).otherwise(text)
     parsed = F.when(number.rlike(PLAIN_INTEGER), number.try_cast("bigint"))
     return F.when(is_null_word(c), F.lit(0).cast("bigint")).otherwise(parsed)

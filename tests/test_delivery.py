@@ -90,7 +90,9 @@ def test_cleaned_lists_and_measures(small):
 @pytest.mark.parametrize(
     "text, km",
     [("12km", 12.0), ("7.5 km", 7.5), ("9", 9.0), ("4 KM", 4.0), ("3Km", 3.0), ("6km ", 6.0),
-     ("unknown", None), ("0km", 0.0), ("null", 0.0), ("NULL", 0.0), (None, None), ("-3km", None)],
+     ("unknown", None), ("0km", 0.0), ("null", 0.0), ("NULL", 0.0), (None, None), ("-3km", None),
+     ("12kmkm", None), ("km", None), ("1e3", None), (" 5 km ", 5.0), ("5.", None), ("", None),
+     ("1 2km", None), ("\t8km\n", 8.0)],
 )
 def test_distance_parsing(spark, text, km):
     df = spark.createDataFrame([(1, 1, None, text, None, None)], "order_id BIGINT, runner_id BIGINT, "
@@ -102,7 +104,8 @@ def test_distance_parsing(spark, text, km):
 @pytest.mark.parametrize(
     "text, minutes",
     [("30 minutes", 30), ("20mins", 20), ("25", 25), ("35 minute", 35), ("18 min", 18),
-     ("40MINS", 40), ("about 20", None), ("null", 0), (None, None), ("2.5", None)],
+     ("40MINS", 40), ("about 20", None), ("null", 0), (None, None), ("2.5", None),
+     ("2m0 min", 2), ("20 xmin", None), ("m5 min", None), ("1 2 min", None), ("15 m", None), ("", None)],
 )
 def test_duration_parsing(spark, text, minutes):
     df = spark.createDataFrame([(1, 1, None, None, text, None)], "order_id BIGINT, runner_id BIGINT, "
