@@ -13,7 +13,10 @@ spread; one customer can hold a large share of all items, and per-customer
 counts use partial aggregation.  Topping lists repeat heavily, so list work
 (labels, token counts) happens once per distinct list text and is joined back
 by text.  Zero-filled reports aggregate first and join the small result to a
-spine of hours, weekdays or days built by Spark.
+spine of hours, weekdays or days built by Spark.  Spark pushes filters on
+cleaned columns below the cleaning projection, re-evaluating the parse there;
+conditions on parsed measures are therefore applied inside aggregations where
+possible, and otherwise written without an inferred NULL check.
 
 Each query has a DuckDB SQL statement beside it (``*_SQL``) over the raw
 tables, with the cleaning repeated in SQL, as an independent check.
@@ -177,6 +180,17 @@ def clean_deliveries(runner_orders: DataFrame) -> DataFrame:
 CLEAN_DELIVERIES_SQL = f"WITH {_RUNS_CTE} SELECT * FROM runs"
 
 
+def _nonzero(column: str):
+    """Non-NULL and not 0, written so that Spark infers no extra NULL check: a
+    filter pushed below the cleaning projection evaluates the parse once."""
+    return F.coalesce(F.col(column), F.lit(0)) != 0
+
+
+def _positive(column: str):
+    """Non-NULL and above 0 (see ``_nonzero``)."""
+    return F.coalesce(F.col(column), F.lit(0)) > 0
+
+
 def delivered(runs: DataFrame) -> DataFrame:
     """Deliveries that were not cancelled."""
     return runs.where(F.col("cancellation") == F.lit(""))
@@ -465,7 +479,7 @@ def avg_pickup_minutes(items: DataFrame, runs: DataFrame) -> DataFrame:
     counts once.  Rounded half up to 4 places."""
     order_times = items.select(OID, "order_time").distinct()
     tuples = order_times.join(
-        runs.where(F.col("duration") > 0).select(OID, "runner_id", "pickup_time"), OID, "inner"
+        runs.where(_positive("duration")).select(OID, "runner_id", "pickup_time"), OID, "inner"
     )
     minutes = whole_minutes_between("order_time", "pickup_time")
     return (
@@ -510,14 +524,12 @@ def avg_distance_by_customer(items: DataFrame, runs: DataFrame) -> DataFrame:
     """Mean delivery distance per customer, each (customer, order) counted once,
     over deliveries with a non-zero distance; rounded half up to 2 places."""
     pairs = items.where(F.col(CID).isNotNull()).select(CID, OID).distinct()
-    joined = pairs.join(
-        runs.where(F.col("distance").isNotNull() & (F.col("distance") != 0)).select(OID, "distance"),
-        OID,
-        "inner",
-    )
+    distances = runs.select(OID, F.when(_nonzero("distance"), F.col("distance")).alias("distance"))
+    joined = pairs.join(distances, OID, "inner")
     cents = (F.col("distance") * 100).cast("decimal(38,0)")
-    return joined.groupBy(CID).agg(
-        ratio_half_up(F.sum(cents), F.count(F.lit(1)) * 100, 2).alias("avg_distance")
+    per_customer = joined.groupBy(CID).agg(F.sum(cents).alias("s"), F.count("distance").alias("c"))
+    return per_customer.where(F.col("c") > 0).select(
+        CID, ratio_half_up("s", F.col("c") * 100, 2).alias("avg_distance")
     )
 
 
@@ -532,8 +544,8 @@ FROM t GROUP BY customer_id"""
 
 def duration_range(runs: DataFrame) -> DataFrame:
     """Longest minus shortest non-zero delivery duration, in minutes."""
-    d = runs.where(F.col("duration").isNotNull() & (F.col("duration") != 0))
-    return d.agg((F.max("duration") - F.min("duration")).alias("duration_range"))
+    d = F.when(_nonzero("duration"), F.col("duration"))
+    return runs.agg((F.max(d) - F.min(d)).alias("duration_range"))
 
 
 DURATION_RANGE_SQL = f"""WITH {_RUNS_CTE}
@@ -548,9 +560,12 @@ def _speed_kmh():
 def delivery_speed(runs: DataFrame) -> DataFrame:
     """Average km/h per runner and order over deliveries with a non-zero
     duration, rounded half up to 2 places; NULL when the distance is unknown."""
-    timed = runs.where(F.col("duration").isNotNull() & (F.col("duration") != 0))
-    return timed.groupBy("runner_id", OID).agg(
-        decimal_half_up(F.avg(_speed_kmh()), 2).alias("avg_speed")
+    timed = _nonzero("duration")
+    per_order = runs.groupBy("runner_id", OID).agg(
+        F.avg(F.when(timed, _speed_kmh())).alias("s"), F.count_if(timed).alias("c")
+    )
+    return per_order.where(F.col("c") > 0).select(
+        "runner_id", OID, decimal_half_up("s", 2).alias("avg_speed")
     )
 
 
