@@ -49,6 +49,7 @@ from patronage.operators.joins import broadcast_if_small
 from patronage.operators.lists import decode_lists, token_counts
 from patronage.operators.ranking import keep_max
 from patronage.operators.spines import category_counts, date_spine, dense_counts, integer_spine
+from patronage.plans._sql import half_up_sql
 from patronage.sources.tables import read_table
 
 OID, CID = "order_id", "customer_id"
@@ -72,16 +73,6 @@ def _sql_strip(x: str) -> str:
     return rf"regexp_replace({x}, '^\s+|\s+$', '', 'g')"
 
 
-def _sql_half_up(num: str, den: str, places: int) -> str:
-    """Exact half-up rounding of num/den (integers) to ``places``, as DOUBLE."""
-    scale = 10**places
-    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
-    return (
-        f"CASE WHEN {d} > 0 THEN CAST(sign({n}) * ((2 * abs({n}) * {scale} + {d}) // (2 * {d}))"
-        f" AS DOUBLE) / {scale} END"
-    )
-
-
 _ITEMS_CTE = f"""items AS (
   SELECT order_id, customer_id, pizza_id,
     CASE WHEN exclusions IS NULL THEN NULL
@@ -494,7 +485,7 @@ AVG_PICKUP_MINUTES_SQL = f"""WITH {_ITEMS_CTE}, {_RUNS_CTE},
 t AS (SELECT DISTINCT r.runner_id, i.order_id, i.order_time, r.pickup_time
       FROM items i JOIN runs r ON i.order_id = r.order_id WHERE r.duration > 0),
 m AS (SELECT runner_id, date_sub('minute', order_time, pickup_time) AS mins FROM t)
-SELECT runner_id, {_sql_half_up('SUM(mins)', 'COUNT(mins)', 4)} AS avg_pickup_minutes
+SELECT runner_id, {half_up_sql('SUM(mins)', 'COUNT(mins)', 4)} AS avg_pickup_minutes
 FROM m WHERE runner_id IS NOT NULL GROUP BY runner_id"""
 
 
@@ -516,7 +507,7 @@ PREP_TIME_BY_ORDER_SIZE_SQL = f"""WITH {_ITEMS_CTE}, {_RUNS_CTE},
 t AS (SELECT i.order_id, i.pizza_id, date_sub('minute', i.order_time, r.pickup_time) AS mins
       FROM items i JOIN runs r ON i.order_id = r.order_id WHERE r.pickup_time IS NOT NULL),
 g AS (SELECT order_id, mins, COUNT(pizza_id) AS items_in_order FROM t GROUP BY order_id, mins)
-SELECT items_in_order, {_sql_half_up('SUM(mins)', 'COUNT(mins)', 4)} AS avg_prep_minutes
+SELECT items_in_order, {half_up_sql('SUM(mins)', 'COUNT(mins)', 4)} AS avg_prep_minutes
 FROM g GROUP BY items_in_order"""
 
 
@@ -538,7 +529,7 @@ t AS (SELECT DISTINCT i.customer_id, i.order_id, r.distance
       FROM items i JOIN runs r ON i.order_id = r.order_id
       WHERE i.customer_id IS NOT NULL AND r.distance IS NOT NULL AND r.distance <> 0)
 SELECT customer_id,
-  {_sql_half_up('SUM(CAST(distance * 100 AS BIGINT))', 'COUNT(*) * 100', 2)} AS avg_distance
+  {half_up_sql('SUM(CAST(distance * 100 AS BIGINT))', 'COUNT(*) * 100', 2)} AS avg_distance
 FROM t GROUP BY customer_id"""
 
 
@@ -571,7 +562,7 @@ def delivery_speed(runs: DataFrame) -> DataFrame:
 
 DELIVERY_SPEED_SQL = f"""WITH {_RUNS_CTE}
 SELECT runner_id, order_id,
-  {_sql_half_up('SUM(CAST(distance * 100 AS BIGINT)) * 60', 'SUM(duration) * 100', 2)} AS avg_speed
+  {half_up_sql('SUM(CAST(distance * 100 AS BIGINT)) * 60', 'SUM(duration) * 100', 2)} AS avg_speed
 FROM runs WHERE duration IS NOT NULL AND duration <> 0
 GROUP BY runner_id, order_id"""
 
@@ -592,10 +583,29 @@ def runner_success_rate(runs: DataFrame) -> DataFrame:
 
 RUNNER_SUCCESS_RATE_SQL = f"""WITH {_RUNS_CTE}
 SELECT runner_id,
-  {_sql_half_up("COUNT(*) FILTER (WHERE cancellation = '') * 100", 'COUNT(*)', 4)} AS success_pct
+  {half_up_sql("COUNT(*) FILTER (WHERE cancellation = '') * 100", 'COUNT(*)', 4)} AS success_pct
 FROM runs WHERE runner_id IS NOT NULL GROUP BY runner_id"""
 
 
+def runner_daily_workload(runs: DataFrame) -> DataFrame:
+    """Per runner and pickup day: delivered orders, kilometres driven and
+    minutes on the road (sums of the known distances and durations; NULL when
+    none is known)."""
+    done = delivered(runs).where(F.col("runner_id").isNotNull() & F.col("pickup_time").isNotNull())
+    return done.groupBy("runner_id", F.to_date("pickup_time").alias("pickup_day")).agg(
+        F.count(F.lit(1)).alias("deliveries"),
+        F.sum("distance").cast("decimal(38,2)").alias("distance_km"),
+        F.sum("duration").alias("busy_minutes"),
+    )
+
+
+RUNNER_DAILY_WORKLOAD_SQL = f"""WITH {_RUNS_CTE}
+SELECT runner_id, CAST(pickup_time AS DATE) AS pickup_day, COUNT(*) AS deliveries,
+       CAST(SUM(distance) AS DECIMAL(38,2)) AS distance_km, CAST(SUM(duration) AS BIGINT) AS busy_minutes
+FROM runs WHERE cancellation = '' AND runner_id IS NOT NULL AND pickup_time IS NOT NULL
+GROUP BY 1, 2"""
+
+
 # --------------------------------------------------------------------------
 # Toppings
 # --------------------------------------------------------------------------
@@ -930,6 +940,10 @@ def run_runner_success_rate(spark: SparkSession, tables_dir: str) -> DataFrame:
     return runner_success_rate(load_runs(spark, tables_dir))
 
 
+def run_runner_daily_workload(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return runner_daily_workload(load_runs(spark, tables_dir))
+
+
 def run_topping_catalog(spark: SparkSession, tables_dir: str) -> DataFrame:
     return topping_catalog(read_table(spark, tables_dir, "pizza_toppings"))
 

@@ -28,7 +28,9 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import as_date
 from patronage.operators.asof import nearest_events
+from patronage.functions.numbers import percentage_half_up
 from patronage.operators.ranking import keep_max
+from patronage.plans._sql import half_up_sql
 from patronage.sources.tables import read_tables
 
 CID, DATE, PID = "customer_id", "order_date", "product_id"
@@ -521,6 +523,44 @@ WHERE p.order_date IS NOT NULL GROUP BY p.order_date
 """
 
 
+def customer_retention_cohorts(purchases: DataFrame) -> DataFrame:
+    """Monthly cohorts by first purchase month: for every later month (0 = the
+    cohort month), the cohort's customers who bought in it, the cohort size and
+    the retained share in percent, rounded half up to 2 places.
+
+    Works on the (customer, month) grain, so a customer contributes at most one
+    row per month however much it buys."""
+    months = _dated(purchases).select(CID, F.trunc(DATE, "month").alias("month")).distinct()
+    cohorts = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy(CID)))
+    counts = cohorts.groupBy(
+        "cohort_month",
+        F.months_between("month", "cohort_month").cast("int").alias("months_since"),
+    ).agg(F.count(F.lit(1)).alias("customers"))
+    sizes = counts.where(F.col("months_since") == 0).select(
+        "cohort_month", F.col("customers").alias("cohort_size")
+    )
+    return counts.join(sizes, "cohort_month", "inner").select(
+        "cohort_month",
+        "months_since",
+        "customers",
+        "cohort_size",
+        percentage_half_up("customers", "cohort_size", 2).alias("retention_pct"),
+    )
+
+
+CUSTOMER_RETENTION_COHORTS_SQL = f"""
+WITH m AS (SELECT DISTINCT customer_id, CAST(date_trunc('month', order_date) AS DATE) AS month
+           FROM purchases WHERE customer_id IS NOT NULL AND order_date IS NOT NULL),
+c AS (SELECT customer_id, MIN(month) AS cohort_month FROM m GROUP BY customer_id),
+k AS (SELECT c.cohort_month, CAST(date_diff('month', c.cohort_month, m.month) AS INTEGER) AS months_since,
+             COUNT(*) AS customers
+      FROM m JOIN c ON m.customer_id = c.customer_id GROUP BY 1, 2)
+SELECT k.cohort_month, k.months_since, k.customers, s.customers AS cohort_size,
+       {half_up_sql('k.customers * 100', 's.customers', 2)} AS retention_pct
+FROM k JOIN k s ON s.cohort_month = k.cohort_month AND s.months_since = 0
+"""
+
+
 def approx_daily_visitors(purchases: DataFrame, relative_error: float = 0.01) -> DataFrame:
     """Approximate distinct customers per purchase date (HyperLogLog++, one
     small sketch per date merged across partitions)."""
@@ -682,6 +722,10 @@ def run_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_revenue(*_load(spark, tables_dir, "purchases", "menu"))
 
 
+def run_customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return customer_retention_cohorts(*_load(spark, tables_dir, "purchases"))
+
+
 def run_approx_daily_visitors(spark: SparkSession, tables_dir: str) -> DataFrame:
     return approx_daily_visitors(*_load(spark, tables_dir, "purchases"))
 

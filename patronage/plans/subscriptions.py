@@ -45,6 +45,7 @@ from patronage.operators.histories import (
     transition_counts,
 )
 from patronage.operators.spines import category_counts
+from patronage.plans._sql import half_up_sql
 from patronage.sources.tables import read_table
 
 CID, PLAN, DATE = "customer_id", "plan_id", "start_date"
@@ -54,16 +55,6 @@ DEFAULT_YEAR = 2020
 DEFAULT_AS_OF = "2020-12-31"
 
 
-def _sql_half_up(num: str, den: str, places: int) -> str:
-    """Exact half-up rounding of num/den (integers) to ``places``, as DOUBLE."""
-    scale = 10**places
-    n, d = f"CAST({num} AS HUGEINT)", f"CAST({den} AS HUGEINT)"
-    return (
-        f"CASE WHEN {d} > 0 THEN CAST(sign({n}) * ((2 * abs({n}) * {scale} + {d}) // (2 * {d}))"
-        f" AS DOUBLE) / {scale} END"
-    )
-
-
 _KNOWN = "customer_id IS NOT NULL AND plan_id IS NOT NULL AND start_date IS NOT NULL"
 
 
@@ -268,7 +259,7 @@ WITH c AS (SELECT COUNT(*) FILTER (WHERE p.plan_name = 'churn') AS churned,
            FROM subscriptions s LEFT JOIN plans p ON s.plan_id = p.plan_id)
 SELECT CASE WHEN customers > 0 THEN CAST(churned * 100 AS DOUBLE) / CAST(customers AS DOUBLE) END
          AS churn_pct_raw,
-       {_sql_half_up('churned * 100', 'customers', 1)} AS churn_pct, churned
+       {half_up_sql('churned * 100', 'customers', 1)} AS churn_pct, churned
 FROM c"""
 
 
@@ -375,7 +366,7 @@ def post_trial_plan_mix(subs: DataFrame) -> DataFrame:
 def _mix_sql(taken_cte: str, plan_ids: list[int]) -> str:
     counts = ", ".join(f"COUNT(*) FILTER (WHERE plan_id = {k}) AS count_plan_{k}" for k in plan_ids)
     pcts = ", ".join(
-        f"{_sql_half_up(f'COUNT(*) FILTER (WHERE plan_id = {k}) * 100', 'COUNT(*)', 2)} AS percent_plan_{k}"
+        f"{half_up_sql(f'COUNT(*) FILTER (WHERE plan_id = {k}) * 100', 'COUNT(*)', 2)} AS percent_plan_{k}"
         for k in plan_ids
     )
     return f"{taken_cte} SELECT {counts}, {pcts} FROM t"
@@ -498,7 +489,7 @@ d AS (SELECT s.start_date - f.f AS days FROM s JOIN f ON s.customer_id = f.custo
       WHERE s.plan_id = 3)"""
 
 AVG_DAYS_TO_ANNUAL_SQL = f"""{_ANNUAL_DAYS_CTE}
-SELECT {_sql_half_up('SUM(days)', 'COUNT(days)', 2)} AS upgrade_days FROM d"""
+SELECT {half_up_sql('SUM(days)', 'COUNT(days)', 2)} AS upgrade_days FROM d"""
 
 
 def days_to_annual_histogram(

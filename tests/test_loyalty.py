@@ -27,6 +27,7 @@ WITH_SQL = [
     "top_products_per_month",
     "loyalty_customer_summary",
     "daily_revenue",
+    "customer_retention_cohorts",
 ]
 
 
