@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -51,7 +52,14 @@ def run_into_table(
     merging each micro-batch of updated keys into ``table``; return the table."""
 
     def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, combine)
+        # The merge reads the micro-batch twice (its keys and its rows); keep it
+        # so the stateful aggregation behind it runs once.  It holds only the
+        # keys changed in this micro-batch.
+        batch.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            table.merge(batch, batch_id, combine)
+        finally:
+            batch.unpersist()
 
     query = (
         updates.writeStream.outputMode("update")

@@ -48,13 +48,20 @@ class KeyedTable:
         row = commits.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])
 
-    def read(self) -> DataFrame:
-        """The rows of the latest committed version (empty for a new table)."""
-        version = self.latest_version()
+    def _rows(self, version: int | None) -> DataFrame:
         if version is None:
             return self.spark.createDataFrame([], self.schema)
         return self.spark.read.schema(self.schema).parquet(self._data(version))
 
+    def read(self) -> DataFrame:
+        """The rows of the latest committed version (empty for a new table)."""
+        return self._rows(self.latest_version())
+
+    def _write(self, rows: DataFrame, version: int) -> None:
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._data(version))
+        marker = self.spark.createDataFrame([(True,)], "committed BOOLEAN")
+        marker.write.mode("overwrite").json(f"{self._commits}/version={version}")
+
     def commit(self, rows: DataFrame, version: int) -> bool:
         """Write ``rows`` as ``version`` and mark it committed.
 
@@ -64,9 +71,7 @@ class KeyedTable:
         latest = self.latest_version()
         if latest is not None and version <= latest:
             return False
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._data(version))
-        marker = self.spark.createDataFrame([(True,)], "committed BOOLEAN")
-        marker.write.mode("overwrite").json(f"{self._commits}/version={version}")
+        self._write(rows, version)
         return True
 
     def merge(
@@ -77,7 +82,8 @@ class KeyedTable:
         latest = self.latest_version()
         if latest is not None and version <= latest:
             return False
-        return self.commit(combine(self.read(), batch), version)
+        self._write(combine(self._rows(latest), batch), version)
+        return True
 
 
 def replace_by_key(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
