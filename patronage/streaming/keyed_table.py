@@ -87,11 +87,18 @@ class KeyedTable:
 
 
 def replace_by_key(key: list[str]) -> Callable[[DataFrame, DataFrame], DataFrame]:
-    """A merge that keeps the table's rows whose key is not in the batch and
-    adds the batch rows (the batch holds the new values of its keys)."""
+    """A merge that keeps, per key, the batch row when the batch has one and
+    the table's row otherwise (the batch holds the new values of its keys).
+    Both sides are read once, in one aggregation keyed by ``key``."""
 
     def combine(current: DataFrame, batch: DataFrame) -> DataFrame:
-        kept = current.join(batch.select(*key), key, "left_anti")
-        return kept.unionByName(batch.select(*current.columns))
+        values = [c for c in current.columns if c not in key]
+        tagged = current.withColumn("__new", F.lit(0)).unionByName(
+            batch.select(*current.columns).withColumn("__new", F.lit(1))
+        )
+        latest = tagged.groupBy(*key).agg(
+            F.max_by(F.struct(*values), F.col("__new")).alias("__row")
+        )
+        return latest.select(*key, *[F.col(f"__row.{c}").alias(c) for c in values])
 
     return combine
