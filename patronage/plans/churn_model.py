@@ -26,9 +26,6 @@ from patronage.operators.histories import N, state_grain
 from patronage.plans.subscriptions import CHURN, CID, DATE, PLAN, TRIAL
 from patronage.sources.tables import read_table
 
-FEATURES = ["plan_index", "previous_index", "previous_days", "prior_changes", "tenure_days", "began_with_trial"]
-
-
 def churn_examples(subs: DataFrame) -> DataFrame:
     """One row per distinct (customer, plan, date) step with its features,
     ``label`` (1.0 when the next step is churn, NULL for the last step) and
