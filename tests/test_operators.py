@@ -151,3 +151,46 @@ def test_split_list_first_and_last(spark, text, tokens):
 
     df = spark.createDataFrame([(text,)], "l STRING")
     assert df.select(split_list("l")).first()[0] == tokens
+
+
+def test_spines_dense_counts_and_categories(spark):
+    from patronage.operators import category_counts, date_spine, dense_counts, integer_spine
+
+    counts = spark.createDataFrame([(1, 5), (3, 2)], "h BIGINT, n BIGINT")
+    filled = dense_counts(integer_spine(spark, "h", 0, 5), counts, "h", ["n"])
+    assert sorted(rows(filled)) == [(0, 0), (1, 5), (2, 0), (3, 2), (4, 0)]
+    bounds = spark.createDataFrame([(dt.date(2021, 2, 27), dt.date(2021, 3, 2))], "lo DATE, hi DATE")
+    days = [r[0] for r in date_spine(bounds, "lo", "hi", "d").collect()]
+    assert days == [dt.date(2021, 2, 27), dt.date(2021, 2, 28), dt.date(2021, 3, 1), dt.date(2021, 3, 2)]
+    empty = spark.createDataFrame([(None, None)], "lo DATE, hi DATE")
+    assert date_spine(empty, "lo", "hi", "d").count() == 0
+    df = spark.createDataFrame([("a", 1), ("a", 2), ("b", 2), ("c", None)], "g STRING, v BIGINT")
+    got = df.groupBy("g").agg(*category_counts(df, "v", [1, 2, 9], ["one", "two", "nine"]))
+    assert sorted(rows(got)) == [("a", 1, 1, 0), ("b", 0, 1, 0), ("c", 0, 0, 0)]
+
+
+def test_equal_width_histogram_edges(spark):
+    from patronage.operators import equal_width_histogram
+
+    df = spark.createDataFrame([(0,), (29,), (30,), (359,), (360,), (1000,), (None,)], "days BIGINT")
+    got = rows(equal_width_histogram(df, "days", 30, 12).orderBy("bucket"))
+    assert got == [(1, "0-30", 2), (2, "30-60", 1), (12, "330-360", 1), (13, "360-390", 2)]
+
+
+def test_checked_broadcast_hints_only_small_tables(spark):
+    from patronage.operators import broadcast_if_small
+
+    small = spark.range(10)
+    large = spark.range(1000)
+    assert "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().analyzed().toString().lower()
+    assert "broadcast" not in broadcast_if_small(large, 100)._jdf.queryExecution().analyzed().toString().lower()
+    facts = spark.range(5000).selectExpr("id % 1000 AS id")
+    joined = facts.join(broadcast_if_small(large, 100), "id")
+    assert joined.count() == 5000
+
+
+def test_workspace_requires_a_shared_folder(spark):
+    from patronage.workspace import input_digest, job_dir
+
+    assert job_dir(spark, "job", "/data/x/").endswith(f"/patronage/job/{input_digest('/data/x')}")
+    assert input_digest("/data/x") != input_digest("/data/y")
