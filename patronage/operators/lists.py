@@ -9,6 +9,8 @@ cross join is needed, and identical rows stay separate rows.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -16,19 +18,25 @@ from patronage.functions.text import split_list, token_id
 
 
 def token_counts(
-    df: DataFrame, list_col: str, all_tokens: bool = True, weight: str | None = None
+    df: DataFrame,
+    list_col: str,
+    all_tokens: bool = True,
+    weight: str | None = None,
+    by: Sequence[str] = (),
 ) -> DataFrame:
-    """Occurrences of each token text among the lists in ``list_col``.
+    """Occurrences of each token text among the lists in ``list_col``, per
+    ``by`` group when given.
 
-    Lists are counted per distinct text first, then split; each selected
-    token counts once per occurrence (a list '3, 3' counts '3' twice).
-    Returns ``token, occurrences``.
+    Lists are counted per distinct (group, text) first, then split; each
+    selected token counts once per occurrence (a list '3, 3' counts '3'
+    twice).  Returns ``*by, token, occurrences``.
     """
-    per_text = df.groupBy(F.col(list_col).alias("__list")).agg(
+    by = list(by)
+    per_text = df.groupBy(*by, F.col(list_col).alias("__list")).agg(
         (F.count(F.lit(1)) if weight is None else F.sum(weight)).alias("__n")
     )
-    tokens = per_text.select(F.explode(split_list("__list", all_tokens)).alias("token"), "__n")
-    return tokens.groupBy("token").agg(F.sum("__n").cast("bigint").alias("occurrences"))
+    tokens = per_text.select(*by, F.explode(split_list("__list", all_tokens)).alias("token"), "__n")
+    return tokens.groupBy(*by, "token").agg(F.sum("__n").cast("bigint").alias("occurrences"))
 
 
 def decode_lists(

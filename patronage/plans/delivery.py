@@ -691,6 +691,58 @@ SELECT t.topping_id, t.topping_name,
 FROM pizza_toppings t"""
 
 
+def topping_usage_by_pizza(items: DataFrame, names: DataFrame, toppings: DataFrame) -> DataFrame:
+    """Per pizza and topping: how often the topping was excluded from and added
+    to that pizza, over all ordered pizzas.  Every plain-integer token of a
+    list counts once per occurrence; rows exist for known toppings used at
+    least once; a NULL or unknown pizza keeps its id with a NULL name.
+
+    Lists are counted per distinct (pizza, list text) before splitting, and
+    both kinds of list are summed in one aggregation."""
+
+    def usage(column: str, kind: str) -> DataFrame:
+        lists = items.where(F.col(column).isNotNull() & (F.col(column) != ""))
+        counted = token_counts(lists, column, all_tokens=True, by=["pizza_id"])
+        return counted.select(
+            "pizza_id", token_id("token").alias("topping_id"), "occurrences", F.lit(kind).alias("kind")
+        )
+
+    both = usage("exclusions", "excluded").unionByName(usage("extras", "added"))
+    per_pair = (
+        both.where(F.col("topping_id").isNotNull())
+        .groupBy("pizza_id", "topping_id")
+        .agg(
+            *[
+                F.sum(F.when(F.col("kind") == kind, F.col("occurrences")).otherwise(F.lit(0)))
+                .cast("bigint")
+                .alias(f"times_{kind}")
+                for kind in ("excluded", "added")
+            ]
+        )
+    )
+    return (
+        per_pair.join(toppings.select("topping_id", "topping_name"), "topping_id", "inner")
+        .join(names.select("pizza_id", "pizza_name"), "pizza_id", "left")
+        .select("pizza_id", "pizza_name", "topping_id", "topping_name", "times_excluded", "times_added")
+    )
+
+
+TOPPING_USAGE_BY_PIZZA_SQL = f"""WITH {_ITEMS_CTE},
+toks AS (
+  SELECT pizza_id, 'x' AS kind, unnest({_sql_selected('exclusions', True)}) AS token FROM items
+  WHERE exclusions IS NOT NULL AND exclusions <> ''
+  UNION ALL
+  SELECT pizza_id, 'e' AS kind, unnest({_sql_selected('extras', True)}) AS token FROM items
+  WHERE extras IS NOT NULL AND extras <> ''),
+ids AS (SELECT pizza_id, kind, {_sql_token_id('token')} AS id FROM toks),
+c AS (SELECT pizza_id, id, COUNT(*) FILTER (WHERE kind = 'x') AS times_excluded,
+             COUNT(*) FILTER (WHERE kind = 'e') AS times_added
+      FROM ids WHERE id IS NOT NULL GROUP BY pizza_id, id)
+SELECT c.pizza_id, pn.pizza_name, t.topping_id, t.topping_name, c.times_excluded, c.times_added
+FROM c JOIN pizza_toppings t ON t.topping_id = c.id
+LEFT JOIN pizza_names pn ON pn.pizza_id = c.pizza_id"""
+
+
 def item_labels(
     items: DataFrame,
     names: DataFrame,
@@ -964,6 +1016,14 @@ def run_topping_usage_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     )
 
 
+def run_topping_usage_by_pizza(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return topping_usage_by_pizza(
+        load_items(spark, tables_dir),
+        read_table(spark, tables_dir, "pizza_names"),
+        read_table(spark, tables_dir, "pizza_toppings"),
+    )
+
+
 def run_item_labels(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_labels(
         load_items(spark, tables_dir),

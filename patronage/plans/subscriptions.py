@@ -433,6 +433,65 @@ FROM latest l JOIN s ON s.customer_id = l.customer_id AND s.start_date = l.d
 GROUP BY 1, 2"""
 
 
+# Plans that are paid for.
+PAID_PLANS = (BASIC_MONTHLY, PRO_MONTHLY, PRO_ANNUAL)
+
+
+def paid_retention_by_cohort(subs: DataFrame, paid_plans=PAID_PLANS) -> DataFrame:
+    """Per cohort (the month of a customer's first plan start) and month end:
+    the cohort's customers holding a paid plan then (a plan of ``paid_plans``
+    among the plans of their latest start on or before that month end), the
+    cohort size and the paid share in percent, rounded half up to 2 places.
+    Month ends without paid customers are omitted.
+
+    Each customer's history carries its cohort and a paid flag as its state,
+    and month-end holdings are counted from +1/-1 steps per state change."""
+    grain = _grain(subs).drop(N)
+    first = F.min(DATE).over(Window.partitionBy(CID))
+    tagged = grain.select(
+        CID,
+        DATE,
+        F.trunc(first, "month").alias("cohort_month"),
+        F.col(PLAN).isin(*paid_plans).alias("paid"),
+    )
+    states = tagged.withColumn("state", F.struct("cohort_month", "paid"))
+    holdings = month_end_holdings(states, CID, DATE, "state")
+    paid = holdings.where(F.col("state.paid")).select(
+        F.col("state.cohort_month").alias("cohort_month"), "month_end", F.col("holders").alias("paid_customers")
+    )
+    sizes = tagged.select(CID, "cohort_month").distinct().groupBy("cohort_month").agg(
+        F.count(F.lit(1)).alias("cohort_size")
+    )
+    return paid.join(sizes, "cohort_month", "inner").select(
+        "cohort_month",
+        "month_end",
+        "paid_customers",
+        "cohort_size",
+        percentage_half_up("paid_customers", "cohort_size", 2).alias("paid_pct"),
+    )
+
+
+PAID_RETENTION_BY_COHORT_SQL = f"""
+WITH s AS (SELECT DISTINCT customer_id, plan_id, start_date FROM subscriptions WHERE {_KNOWN}),
+f AS (SELECT customer_id, CAST(date_trunc('month', MIN(start_date)) AS DATE) AS cohort_month
+      FROM s GROUP BY customer_id),
+b AS (SELECT MIN(start_date) AS lo, MAX(start_date) AS hi FROM s),
+m AS (SELECT CAST(last_day(CAST(unnest(generate_series(date_trunc('month', lo), date_trunc('month', hi),
+                                                        INTERVAL 1 MONTH)) AS DATE)) AS DATE) AS month_end
+      FROM b WHERE lo IS NOT NULL),
+latest AS (SELECT m.month_end, s.customer_id, MAX(s.start_date) AS d
+           FROM m JOIN s ON s.start_date <= m.month_end GROUP BY 1, 2),
+paid AS (SELECT f.cohort_month, l.month_end, COUNT(DISTINCT l.customer_id) AS paid_customers
+         FROM latest l
+         JOIN s ON s.customer_id = l.customer_id AND s.start_date = l.d AND s.plan_id IN (1, 2, 3)
+         JOIN f ON f.customer_id = l.customer_id
+         GROUP BY 1, 2),
+z AS (SELECT cohort_month, COUNT(*) AS cohort_size FROM f GROUP BY 1)
+SELECT p.cohort_month, p.month_end, p.paid_customers, z.cohort_size,
+       {half_up_sql('p.paid_customers * 100', 'z.cohort_size', 2)} AS paid_pct
+FROM paid p JOIN z ON z.cohort_month = p.cohort_month"""
+
+
 def plan_durations(subs: DataFrame) -> DataFrame:
     """Per distinct (customer, plan, start date): the customer's next later start
     date as ``end_date`` and the days in between (NULL while open)."""
@@ -630,6 +689,10 @@ def run_monthly_plan_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return monthly_plan_counts(_subs(spark, tables_dir))
 
 
+def run_paid_retention_by_cohort(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return paid_retention_by_cohort(_subs(spark, tables_dir))
+
+
 def run_plan_durations(spark: SparkSession, tables_dir: str) -> DataFrame:
     return plan_durations(_subs(spark, tables_dir))
 

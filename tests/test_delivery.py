@@ -37,7 +37,7 @@ WITH_SQL = [
     "item_labels",
     "item_labels_all_tokens",
     "delivery_order_facts",
-    "runner_daily_workload",
+    "runner_daily_workload",    "topping_usage_by_pizza",
 ]
 
 

@@ -27,7 +27,7 @@ WITH_SQL = [
     "annual_upgrades",
     "avg_days_to_annual",
     "days_to_annual_histogram",
-    "current_plans",
+    "current_plans",    "paid_retention_by_cohort",
 ]
 
 
