@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import as_date
 from patronage.operators.asof import nearest_events
-from patronage.functions.numbers import percentage_half_up
+from patronage.functions.numbers import percentage_half_up, ratio_half_up
 from patronage.operators.ranking import keep_max
 from patronage.plans._sql import half_up_sql
 from patronage.sources.tables import read_tables
@@ -523,6 +523,64 @@ WHERE p.order_date IS NOT NULL GROUP BY p.order_date
 """
 
 
+def member_spend_uplift(purchases: DataFrame, menu: DataFrame, members: DataFrame) -> DataFrame:
+    """Per member with a join date and at least one dated purchase: visit days
+    and menu spend per visit day strictly before joining and from the join
+    date on, and the uplift (after minus before).  Averages and the uplift are
+    exact ratios rounded half up to 2 places; a side without visits is NULL.
+
+    Works on the purchase grain, so a member's rows are bounded by its
+    distinct (date, product) pairs."""
+    joined = (
+        purchase_grain(_dated(purchases))
+        .join(members.where(F.col("join_date").isNotNull()).select(CID, "join_date"), CID, "inner")
+        .join(menu.select(PID, PRICE), PID, "left")
+    )
+    before = F.col(DATE) < F.col("join_date")
+    cents = (F.col(PRICE) * 100 * F.col("n")).cast("decimal(38,0)")
+    sides = joined.groupBy(CID, "join_date").agg(
+        F.count_distinct(F.when(before, F.col(DATE))).alias("visit_days_before"),
+        F.coalesce(F.sum(F.when(before, cents)), F.lit(0)).alias("__cents_before"),
+        F.count_distinct(F.when(~before, F.col(DATE))).alias("visit_days_after"),
+        F.coalesce(F.sum(F.when(~before, cents)), F.lit(0)).alias("__cents_after"),
+    )
+    b_days, a_days = F.col("visit_days_before"), F.col("visit_days_after")
+    b_cents, a_cents = F.col("__cents_before"), F.col("__cents_after")
+    uplift = ratio_half_up(a_cents * b_days - b_cents * a_days, a_days * b_days * 100, 2)
+    return sides.select(
+        CID,
+        "join_date",
+        "visit_days_before",
+        ratio_half_up(b_cents, b_days * 100, 2).alias("spend_per_visit_before"),
+        "visit_days_after",
+        ratio_half_up(a_cents, a_days * 100, 2).alias("spend_per_visit_after"),
+        uplift.alias("uplift"),
+    )
+
+
+MEMBER_SPEND_UPLIFT_SQL = f"""
+WITH r AS (
+  SELECT p.customer_id, m.join_date, p.order_date, p.order_date < m.join_date AS before,
+         CAST(COALESCE(mn.price, 0) * 100 AS BIGINT) AS cents
+  FROM purchases p JOIN members m ON p.customer_id = m.customer_id
+  LEFT JOIN menu mn ON mn.product_id = p.product_id
+  WHERE m.join_date IS NOT NULL AND p.order_date IS NOT NULL),
+s AS (
+  SELECT customer_id, join_date,
+         COUNT(DISTINCT order_date) FILTER (WHERE before) AS bd,
+         COALESCE(SUM(cents) FILTER (WHERE before), 0) AS bc,
+         COUNT(DISTINCT order_date) FILTER (WHERE NOT before) AS ad,
+         COALESCE(SUM(cents) FILTER (WHERE NOT before), 0) AS ac
+  FROM r GROUP BY customer_id, join_date)
+SELECT customer_id, join_date, bd AS visit_days_before,
+       {half_up_sql('bc', 'bd * 100', 2)} AS spend_per_visit_before,
+       ad AS visit_days_after,
+       {half_up_sql('ac', 'ad * 100', 2)} AS spend_per_visit_after,
+       {half_up_sql('ac * bd - bc * ad', 'ad * bd * 100', 2)} AS uplift
+FROM s
+"""
+
+
 def customer_retention_cohorts(purchases: DataFrame) -> DataFrame:
     """Monthly cohorts by first purchase month: for every later month (0 = the
     cohort month), the cohort's customers who bought in it, the cohort size and
@@ -722,6 +780,10 @@ def run_daily_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily_revenue(*_load(spark, tables_dir, "purchases", "menu"))
 
 
+def run_member_spend_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return member_spend_uplift(*_load(spark, tables_dir, *_TABLES))
+
+
 def run_customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_retention_cohorts(*_load(spark, tables_dir, "purchases"))
 

@@ -28,6 +28,7 @@ WITH_SQL = [
     "loyalty_customer_summary",
     "daily_revenue",
     "customer_retention_cohorts",
+    "member_spend_uplift",
 ]
 
 
@@ -135,3 +136,11 @@ def test_approx_daily_visitors_within_tolerance(spark, sf001):
             assert abs(approx[day] - n) <= 0.05 * n
         else:
             assert abs(approx[day] - n) <= 5
+
+
+def test_member_spend_uplift_on_small_tables(tables):
+    purchases, menu, members = tables
+    got = {r[0]: tuple(r[2:]) for r in loyalty.member_spend_uplift(purchases, menu, members).collect()}
+    # A: before 01-10 one day (19); from 01-10 three days (11 + 8 + 5 = 24 -> 8).
+    # B: before 01-20 one day (22); after two days (5 + 8 + 11 = 24 -> 12).
+    assert got == {"A": (1, 19.0, 3, 8.0, -11.0), "B": (1, 22.0, 2, 12.0, -10.0)}
