@@ -117,8 +117,8 @@ def equal_width_histogram(
 ) -> DataFrame:
     """Counts per bucket ``b = least(floor((value - lo) / width), buckets) + 1``:
     ``[lo, lo+width)``, ... and everything from ``lo + buckets*width`` up in the
-    last.  Labels read '0-30'.  Returns ``bucket, day_range, upgrades``-style
-    ``bucket, label, count`` for non-empty buckets."""
+    last.  Labels read like '0-30'.  Returns ``bucket, label, count`` for the
+    non-empty buckets; ``weight`` names a column of row counts to sum."""
     b = F.least(F.floor((F.col(value) - F.lit(lo)) / F.lit(width)), F.lit(buckets)) + 1
     w = F.lit(1) if weight is None else F.col(weight)
     counted = (
