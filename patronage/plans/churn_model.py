@@ -75,8 +75,12 @@ def training_examples(examples: DataFrame) -> DataFrame:
 
 
 def fit_churn_model(subs: DataFrame) -> PipelineModel:
-    """Fit the churn pipeline on every step that has a next step."""
-    return churn_pipeline().fit(training_examples(churn_examples(subs)))
+    """Fit the churn pipeline on every step that has a next step.
+
+    The optimiser passes over the examples many times, so they are first
+    written to the session's checkpoint folder: the iterations read that copy,
+    and a lost executor recomputes from it rather than from the raw table."""
+    return churn_pipeline().fit(training_examples(churn_examples(subs)).checkpoint())
 
 
 def score_active_subscribers(model: PipelineModel, subs: DataFrame, plans: DataFrame) -> DataFrame:
