@@ -581,6 +581,66 @@ FROM s
 """
 
 
+def points_liability_by_month(
+    purchases: DataFrame,
+    menu: DataFrame,
+    rate: int = RATE,
+    multiplier: int = MULTIPLIER,
+    bonus_products: Sequence[str] = BONUS_PRODUCTS,
+) -> DataFrame:
+    """Loyalty points issued per calendar month (as ``points`` counts them,
+    purchases with a customer and a date) and the running total issued up to
+    that month, for every month from the first to the last with purchases;
+    months without points show 0.
+
+    The running total spreads each month's sum over the later months of the
+    span (a calendar-bounded expansion) instead of a window over one
+    partition."""
+    priced = (
+        _dated(purchases)
+        .select(DATE, PID)
+        .join(_prices(menu), PID, "left")
+    )
+    factor = _points_factor(F.col(NAME), rate, multiplier, bonus_products)
+    monthly = priced.groupBy(F.trunc(DATE, "month").alias("month_start")).agg(
+        F.coalesce(F.sum(F.col(PRICE) * factor), F.lit(0)).cast(AMOUNT).alias("points_earned")
+    )
+    last = monthly.agg(F.max("month_start")).scalar()
+    step = F.expr("interval 1 month")
+    bounds = monthly.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
+    months = bounds.where(F.col("lo").isNotNull()).select(
+        F.explode(F.sequence("lo", "hi", step)).alias("month_start")
+    )
+    spread = monthly.select(
+        F.explode(F.sequence(F.col("month_start"), last, step)).alias("month_start"), "points_earned"
+    )
+    to_date = spread.groupBy("month_start").agg(F.sum("points_earned").alias("points_to_date"))
+    return (
+        months.join(monthly, "month_start", "left")
+        .join(to_date, "month_start", "left")
+        .select(
+            "month_start",
+            F.coalesce(F.col("points_earned"), F.lit(0)).cast(AMOUNT).alias("points_earned"),
+            F.coalesce(F.col("points_to_date"), F.lit(0)).cast(AMOUNT).alias("points_to_date"),
+        )
+    )
+
+
+POINTS_LIABILITY_BY_MONTH_SQL = """
+WITH m AS (
+  SELECT CAST(date_trunc('month', p.order_date) AS DATE) AS month_start,
+         COALESCE(SUM(mn.price * CASE WHEN mn.product_name = 'sushi' THEN 20 ELSE 10 END), 0) AS pts
+  FROM purchases p LEFT JOIN menu mn ON mn.product_id = p.product_id
+  WHERE p.customer_id IS NOT NULL AND p.order_date IS NOT NULL
+  GROUP BY 1),
+s AS (SELECT CAST(unnest(generate_series(MIN(month_start), MAX(month_start), INTERVAL 1 MONTH)) AS DATE)
+             AS month_start FROM m)
+SELECT s.month_start, CAST(COALESCE(m.pts, 0) AS DECIMAL(38,2)) AS points_earned,
+       CAST(SUM(COALESCE(m.pts, 0)) OVER (ORDER BY s.month_start) AS DECIMAL(38,2)) AS points_to_date
+FROM s LEFT JOIN m ON m.month_start = s.month_start
+"""
+
+
 def customer_retention_cohorts(purchases: DataFrame) -> DataFrame:
     """Monthly cohorts by first purchase month: for every later month (0 = the
     cohort month), the cohort's customers who bought in it, the cohort size and
@@ -784,6 +844,10 @@ def run_member_spend_uplift(spark: SparkSession, tables_dir: str) -> DataFrame:
     return member_spend_uplift(*_load(spark, tables_dir, *_TABLES))
 
 
+def run_points_liability_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return points_liability_by_month(*_load(spark, tables_dir, "purchases", "menu"))
+
+
 def run_customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_retention_cohorts(*_load(spark, tables_dir, "purchases"))
 

@@ -29,6 +29,7 @@ WITH_SQL = [
     "daily_revenue",
     "customer_retention_cohorts",
     "member_spend_uplift",
+    "points_liability_by_month",
 ]
 
 
@@ -144,3 +145,11 @@ def test_member_spend_uplift_on_small_tables(tables):
     # A: before 01-10 one day (19); from 01-10 three days (11 + 8 + 5 = 24 -> 8).
     # B: before 01-20 one day (22); after two days (5 + 8 + 11 = 24 -> 12).
     assert got == {"A": (1, 19.0, 3, 8.0, -11.0), "B": (1, 22.0, 2, 12.0, -10.0)}
+
+
+def test_points_liability_runs_to_date(tables):
+    purchases, menu, members = tables
+    got = [(r[0].month, int(r[1]), int(r[2])) for r in loyalty.points_liability_by_month(purchases, menu).orderBy("month_start").collect()]
+    # January: A 160+110+110+160+50, B 220, C 110 (item 9 unpriced); February: B 50+160+110.
+    # The total equals the sum of every customer's points.
+    assert got == [(1, 920, 920), (2, 320, 1240)]
