@@ -5,11 +5,11 @@ from __future__ import annotations
 
 import pytest
 
-from patronage.plans import delivery, loyalty, subscriptions
+from patronage.plans import delivery, loyalty, quality, subscriptions
 
 QUERIES = [
     (module, name[4:])
-    for module in (loyalty, delivery, subscriptions)
+    for module in (loyalty, delivery, subscriptions, quality)
     for name in dir(module)
     if name.startswith("run_")
 ]
