@@ -641,6 +641,57 @@ FROM s LEFT JOIN m ON m.month_start = s.month_start
 """
 
 
+def member_churn_signals(
+    purchases: DataFrame, members: DataFrame, factor: int = 2, min_visits: int = 3
+) -> DataFrame:
+    """Members whose time since their last visit exceeds ``factor`` times their
+    usual gap between visits: for each member with at least ``min_visits``
+    visit days, the gaps in days between consecutive visit days, their median
+    (``usual_gap_days``), the last visit and the days from it to the latest
+    purchase date in the data.
+
+    Gaps come from a window over the member's distinct visit days, bounded by
+    the calendar however many purchases a member makes."""
+    visits = (
+        _dated(purchases)
+        .select(CID, DATE)
+        .distinct()
+        .join(members.where(F.col("join_date").isNotNull()).select(CID), CID, "left_semi")
+    )
+    w = Window.partitionBy(CID).orderBy(DATE)
+    gaps = visits.withColumn("__gap", F.datediff(F.col(DATE), F.lag(DATE).over(w)))
+    per_member = gaps.groupBy(CID).agg(
+        F.count(F.lit(1)).alias("visit_days"),
+        F.max(DATE).alias("last_visit"),
+        F.median("__gap").alias("usual_gap_days"),
+    )
+    latest = _dated(purchases).agg(F.max(DATE)).scalar()
+    signals = per_member.where(F.col("visit_days") >= min_visits).select(
+        CID,
+        "visit_days",
+        "last_visit",
+        F.col("usual_gap_days").cast("double").alias("usual_gap_days"),
+        F.datediff(latest, F.col("last_visit")).alias("days_since_last_visit"),
+    )
+    return signals.where(F.col("days_since_last_visit") > F.col("usual_gap_days") * factor)
+
+
+MEMBER_CHURN_SIGNALS_SQL = """
+WITH v AS (SELECT DISTINCT p.customer_id, p.order_date FROM purchases p
+           WHERE p.customer_id IS NOT NULL AND p.order_date IS NOT NULL
+             AND p.customer_id IN (SELECT customer_id FROM members WHERE join_date IS NOT NULL)),
+g AS (SELECT customer_id, order_date,
+             order_date - lag(order_date) OVER (PARTITION BY customer_id ORDER BY order_date) AS gap FROM v),
+m AS (SELECT customer_id, COUNT(*) AS visit_days, MAX(order_date) AS last_visit,
+             CAST(median(gap) AS DOUBLE) AS usual_gap_days FROM g GROUP BY customer_id),
+t AS (SELECT MAX(order_date) AS latest FROM purchases WHERE customer_id IS NOT NULL AND order_date IS NOT NULL)
+SELECT m.customer_id, m.visit_days, m.last_visit, m.usual_gap_days,
+       CAST(t.latest - m.last_visit AS INTEGER) AS days_since_last_visit
+FROM m, t
+WHERE m.visit_days >= 3 AND (t.latest - m.last_visit) > m.usual_gap_days * 2
+"""
+
+
 def customer_retention_cohorts(purchases: DataFrame) -> DataFrame:
     """Monthly cohorts by first purchase month: for every later month (0 = the
     cohort month), the cohort's customers who bought in it, the cohort size and
@@ -848,6 +899,10 @@ def run_points_liability_by_month(spark: SparkSession, tables_dir: str) -> DataF
     return points_liability_by_month(*_load(spark, tables_dir, "purchases", "menu"))
 
 
+def run_member_churn_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return member_churn_signals(*_load(spark, tables_dir, "purchases", "members"))
+
+
 def run_customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_retention_cohorts(*_load(spark, tables_dir, "purchases"))
 

@@ -30,6 +30,7 @@ WITH_SQL = [
     "customer_retention_cohorts",
     "member_spend_uplift",
     "points_liability_by_month",
+    "member_churn_signals",
 ]
 
 
@@ -153,3 +154,11 @@ def test_points_liability_runs_to_date(tables):
     # January: A 160+110+110+160+50, B 220, C 110 (item 9 unpriced); February: B 50+160+110.
     # The total equals the sum of every customer's points.
     assert got == [(1, 920, 920), (2, 320, 1240)]
+
+
+def test_member_churn_signals_on_small_tables(tables):
+    purchases, menu, members = tables
+    got = [tuple(r) for r in loyalty.member_churn_signals(purchases, members).collect()]
+    # A visits on 01-02, 01-10, 01-15, 01-16 (gaps 8, 5, 1; median 5) and the latest purchase
+    # is 02-02, 17 days after A's last visit; B visits 01-04, 02-01, 02-02 (median gap 14.5), last 02-02.
+    assert [(r[0], r[3], r[4]) for r in got] == [("A", 5.0, 17)]
