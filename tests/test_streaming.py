@@ -126,3 +126,16 @@ def test_keyed_table_applies_each_version_once(spark, scratch):
     assert not table.merge(first, 0, combine)
     assert rows(table.read()) == [(1, 10), (2, 21), (3, 30)]
     assert table.latest_version() == 1
+
+
+def test_keyed_table_recovers_from_an_uncommitted_write(spark, scratch):
+    table = KeyedTable(spark, f"{scratch}/t", "k BIGINT, v BIGINT")
+    combine = replace_by_key(["k"])
+    assert table.merge(spark.createDataFrame([(1, 10)], "k BIGINT, v BIGINT"), 0, combine)
+    # A run that stopped after writing version 1's rows but before marking it committed.
+    partial = spark.createDataFrame([(1, 999), (5, 999)], "k BIGINT, v BIGINT")
+    partial.write.mode("overwrite").parquet(f"{scratch}/t/data/version=1")
+    assert table.latest_version() == 0
+    assert rows(table.read()) == [(1, 10)]
+    assert table.merge(spark.createDataFrame([(2, 20)], "k BIGINT, v BIGINT"), 1, combine)
+    assert rows(table.read()) == [(1, 10), (2, 20)]
