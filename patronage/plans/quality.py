@@ -13,8 +13,13 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from patronage.functions.text import is_missing_text, is_null_word
-from patronage.plans.delivery import clean_deliveries
+from patronage.functions.text import (
+    is_missing_text,
+    is_null_word,
+    parse_datetime_text,
+    parse_distance_km,
+    parse_duration_minutes,
+)
 from patronage.sources.tables import read_tables
 
 
@@ -69,13 +74,15 @@ def order_item_quality(customer_orders: DataFrame, pizza_names: DataFrame) -> Da
 
 
 def delivery_quality(runner_orders: DataFrame, customer_orders: DataFrame) -> DataFrame:
-    cleaned = clean_deliveries(runner_orders).select(
+    raw = runner_orders.select(
         "order_id",
-        F.col("pickup_time").alias("__pickup"),
-        F.col("distance").alias("__distance"),
-        F.col("duration").alias("__duration"),
+        "pickup_time",
+        "distance",
+        "duration",
+        parse_datetime_text("pickup_time").alias("__pickup"),
+        parse_distance_km("distance").alias("__distance"),
+        parse_duration_minutes("duration").alias("__duration"),
     )
-    raw = runner_orders.join(cleaned, "order_id", "inner")
 
     def unreadable(raw_col: str, parsed: str) -> Column:
         return F.count_if(
