@@ -225,3 +225,9 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
             slack = math.ceil(0.01 * n)
             ranks = [i + 1 for i, v in enumerate(vals) if v == got]
             assert ranks and min(abs(r - target) for r in ranks) <= slack
+
+
+def test_item_labels_pass_kept_columns_through(small):
+    labels = delivery.item_labels(small["items"], small["names"], small["toppings"], keep=("customer_id", "order_time"))
+    assert labels.columns == ["order_id", "pizza_id", "exclusions", "extras", "customer_id", "order_time", "item_label"]
+    assert sorted(r["customer_id"] for r in labels.collect()) == [10, 10, 10, 20, 20, 20, 30]
