@@ -692,6 +692,51 @@ WHERE m.visit_days >= 3 AND (t.latest - m.last_visit) > m.usual_gap_days * 2
 """
 
 
+def product_affinity_by_member(
+    purchases: DataFrame, menu: DataFrame, members: DataFrame
+) -> DataFrame:
+    """Per member with a join date, period ('before' joining or 'after', the
+    join day counting as after) and product name: menu spend on the name and
+    its share in percent of the member's spend in that period, rounded half
+    up to 2 places (NULL when the period's spend is 0).  Rows of unknown or
+    unnamed products are left out.
+
+    Works on the purchase grain; the share's window spans one member's names
+    in one period, bounded by the menu."""
+    joined = (
+        purchase_grain(_dated(purchases))
+        .join(members.where(F.col("join_date").isNotNull()).select(CID, "join_date"), CID, "inner")
+        .join(menu.select(PID, NAME, PRICE).where(F.col(NAME).isNotNull()), PID, "inner")
+    )
+    period = F.when(F.col(DATE) < F.col("join_date"), F.lit("before")).otherwise(F.lit("after"))
+    cents = (F.col(PRICE) * 100 * F.col("n")).cast("decimal(38,0)")
+    per_name = joined.groupBy(CID, period.alias("period"), NAME).agg(
+        F.coalesce(F.sum(cents), F.lit(0)).cast("decimal(38,0)").alias("__cents")
+    )
+    total = F.sum("__cents").over(Window.partitionBy(CID, "period"))
+    return per_name.select(
+        CID,
+        "period",
+        NAME,
+        (F.col("__cents") / 100).cast(AMOUNT).alias("spend"),
+        percentage_half_up("__cents", total, 2).alias("share_pct"),
+    )
+
+
+PRODUCT_AFFINITY_BY_MEMBER_SQL = f"""
+WITH r AS (
+  SELECT p.customer_id, CASE WHEN p.order_date < m.join_date THEN 'before' ELSE 'after' END AS period,
+         mn.product_name, CAST(COALESCE(mn.price, 0) * 100 AS BIGINT) AS cents
+  FROM purchases p JOIN members m ON p.customer_id = m.customer_id
+  JOIN menu mn ON mn.product_id = p.product_id
+  WHERE m.join_date IS NOT NULL AND p.order_date IS NOT NULL AND mn.product_name IS NOT NULL),
+g AS (SELECT customer_id, period, product_name, SUM(cents) AS c FROM r GROUP BY 1, 2, 3)
+SELECT customer_id, period, product_name, CAST(c / 100 AS DECIMAL(38,2)) AS spend,
+       {half_up_sql('c * 100', 'SUM(c) OVER (PARTITION BY customer_id, period)', 2)} AS share_pct
+FROM g
+"""
+
+
 def customer_retention_cohorts(purchases: DataFrame) -> DataFrame:
     """Monthly cohorts by first purchase month: for every later month (0 = the
     cohort month), the cohort's customers who bought in it, the cohort size and
@@ -903,6 +948,10 @@ def run_member_churn_signals(spark: SparkSession, tables_dir: str) -> DataFrame:
     return member_churn_signals(*_load(spark, tables_dir, "purchases", "members"))
 
 
+def run_product_affinity_by_member(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return product_affinity_by_member(*_load(spark, tables_dir, *_TABLES))
+
+
 def run_customer_retention_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return customer_retention_cohorts(*_load(spark, tables_dir, "purchases"))
 

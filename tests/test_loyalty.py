@@ -31,6 +31,7 @@ WITH_SQL = [
     "member_spend_uplift",
     "points_liability_by_month",
     "member_churn_signals",
+    "product_affinity_by_member",
 ]
 
 
@@ -162,3 +163,13 @@ def test_member_churn_signals_on_small_tables(tables):
     # A visits on 01-02, 01-10, 01-15, 01-16 (gaps 8, 5, 1; median 5) and the latest purchase
     # is 02-02, 17 days after A's last visit; B visits 01-04, 02-01, 02-02 (median gap 14.5), last 02-02.
     assert [(r[0], r[3], r[4]) for r in got] == [("A", 5.0, 17)]
+
+
+def test_product_affinity_shares(tables):
+    purchases, menu, members = tables
+    got = {(r[0], r[1], r[2]): (int(r[3]), r[4]) for r in loyalty.product_affinity_by_member(purchases, menu, members).collect()}
+    # A before joining: sushi 8, noodles 11; from the join day: noodles 11, sushi 8, salad 5.
+    assert got[("A", "before", "sushi")] == (8, 42.11)
+    assert got[("A", "before", "noodles")] == (11, 57.89)
+    assert got[("A", "after", "salad")] == (5, 20.83)
+    assert ("C", "before", "noodles") not in got
