@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 import datetime as dt
+import glob
+import os
+import shutil
 
 from pyspark.sql import functions as F
 
@@ -31,9 +34,6 @@ def split_into_files(df, folder: str, table: str, parts: int = 3) -> list[str]:
 def release(spark, staged: str, source: str, table: str, index: int) -> None:
     """Make a staged part visible in the source folder as one new file."""
     spark.read.parquet(staged).coalesce(1).write.mode("overwrite").parquet(f"{source}-tmp-{index}")
-    import glob
-    import shutil
-
     part = glob.glob(f"{source}-tmp-{index}/*.parquet")[0]
     shutil.copy(part, f"{source}/{table}-{index:03d}.parquet")
 
@@ -42,8 +42,6 @@ def test_points_stream_survives_restarts(spark, sf001, scratch):
     purchases = read_table(spark, sf001, "purchases")
     menu = read_table(spark, sf001, "menu")
     source = f"{scratch}/source"
-    import os
-
     os.makedirs(source)
     staged = split_into_files(purchases, scratch, "purchases")
     work = f"{scratch}/work"
@@ -58,8 +56,6 @@ def test_daily_revenue_counts_late_rows(spark, sf001, scratch):
     purchases = read_table(spark, sf001, "purchases")
     menu = read_table(spark, sf001, "menu")
     source = f"{scratch}/source"
-    import os
-
     os.makedirs(source)
     cutoff = dt.date(2021, 1, 1)
     early = purchases.where(F.col("order_date") > F.lit(cutoff))
@@ -75,8 +71,6 @@ def test_daily_revenue_counts_late_rows(spark, sf001, scratch):
 def test_delivery_streams_equal_batch_queries(spark, sf001, scratch):
     orders = read_table(spark, sf001, "customer_orders")
     runs = read_table(spark, sf001, "runner_orders")
-    import os
-
     for table, df in (("customer_orders", orders), ("runner_orders", runs)):
         os.makedirs(f"{scratch}/{table}")
         for i, part in enumerate(split_into_files(df, f"{scratch}/{table}-stage", table, 2)):
@@ -95,8 +89,6 @@ def test_delivery_streams_equal_batch_queries(spark, sf001, scratch):
 def test_current_plan_stream_and_upserts(spark, sf001, scratch):
     subs = read_table(spark, sf001, "subscriptions")
     plans = read_table(spark, sf001, "plans")
-    import os
-
     os.makedirs(f"{scratch}/subs")
     late_first = [subs.where("start_date >= '2021-01-01'"), subs.where("start_date < '2021-01-01' OR start_date IS NULL")]
     for i, part in enumerate(late_first):
