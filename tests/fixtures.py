@@ -6,6 +6,7 @@ midnight, same-day plan changes and direct and indirect downgrades."""
 from __future__ import annotations
 
 import datetime as dt
+import decimal
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -63,8 +64,6 @@ ROWS = {
 
 
 def frame(spark: SparkSession, name: str) -> DataFrame:
-    import decimal
-
     rows = ROWS[name]
     if name == "menu":
         rows = [(a, b, decimal.Decimal(c)) for a, b, c in rows]

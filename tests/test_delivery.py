@@ -1,5 +1,7 @@
 from __future__ import annotations
 
+import math
+
 import pytest
 from pyspark.sql import functions as F
 
@@ -215,8 +217,6 @@ def test_quantiles_within_rank_tolerance(spark, sf001):
     ):
         values.setdefault(runner, []).append(minutes)
     assert set(approx) == set(values)
-    import math
-
     for runner, vals in values.items():
         vals.sort()
         n = len(vals)

@@ -1,6 +1,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import random
 
 import pytest
 
@@ -117,8 +118,6 @@ def test_current_plan_merge_is_order_free_and_idempotent(spark, subs, plans):
 
 
 def test_brute_force_pairs_on_random_histories(spark):
-    import random
-
     rng = random.Random(11)
     data = [
         (rng.randint(1, 6), rng.randint(0, 4), dt.date(2020, 1, 1) + dt.timedelta(days=rng.randint(0, 800)))
