@@ -91,9 +91,10 @@ def customer_count(subs: DataFrame) -> DataFrame:
 CUSTOMER_COUNT_SQL = "SELECT COUNT(DISTINCT customer_id) AS customers FROM subscriptions"
 
 
-def approx_customer_count(subs: DataFrame, relative_error: float = 0.01) -> DataFrame:
+def approx_customer_count(subs: DataFrame, relative_error: float = 0.005) -> DataFrame:
     """Approximate distinct customers (HyperLogLog++ sketches merged across
-    partitions; relative standard error ``relative_error``)."""
+    partitions; relative standard error ``relative_error``, so a 2% bound is
+    four standard errors wide).  One global sketch of 2^16 registers."""
     return subs.agg(F.approx_count_distinct(CID, rsd=relative_error).cast("bigint").alias("customers"))
 
 

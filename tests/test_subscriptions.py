@@ -138,3 +138,11 @@ def test_brute_force_pairs_on_random_histories(spark):
             if c1 == c2 and p1 == 2 and p2 == 1 and d1 < d2 and d2.year == year
         )
         assert rows(subs_plans.downgrades(df, year=year)) == [(down,)]
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "sf0.1"])
+def test_approx_customer_count_within_two_percent(spark, data_root, folder):
+    tables = f"{data_root}/{folder}"
+    approx = subs_plans.run_approx_customer_count(spark, tables).first()[0]
+    exact = subs_plans.run_customer_count(spark, tables).first()[0]
+    assert abs(approx - exact) <= 0.02 * exact
