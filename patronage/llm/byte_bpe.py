@@ -24,6 +24,9 @@ import regex
 import tiktoken
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import BinaryType, StructField, StructType
+
+from patronage.llm.tokens import parts
 
 RANKS_FILE = "byte_bpe_50k.tiktoken"
 #: The split pattern that belongs to the rank files.
@@ -41,7 +44,7 @@ def read_ranks(path: str) -> list[bytes]:
     return [token for _, token in ranked]
 
 
-def _encoder(tokens: list[bytes], pattern: str) -> tiktoken.Encoding:
+def encoder_of(tokens: list[bytes], pattern: str = PATTERN) -> tiktoken.Encoding:
     ranks = {token: rank for rank, token in enumerate(tokens)}
     return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
@@ -115,12 +118,13 @@ def encode(
     unsigned 32-bit integers in a row."""
     shared = docs.sparkSession.sparkContext.broadcast(tokens)  # as large as the vocabulary
 
-    @F.arrow_udf("binary")
-    def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
-        encoder = _encoder(shared.value, pattern)
-        for texts in batches:
-            ids = (encoder.encode_to_numpy(t, disallowed_special=()) for t in texts.to_pylist())
-            yield pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())
+    def encoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        encoder = encoder_of(shared.value, pattern)
+        for batch in batches:
+            for part in parts(batch, batch["text"]):
+                ids = (encoder.encode_to_numpy(t, disallowed_special=()) for t in part["text"].to_pylist())
+                ids = pa.array([i.astype("<u4").tobytes() for i in ids], pa.binary())
+                yield part.drop_columns("text").append_column("ids", ids)
 
     @F.arrow_udf("binary")
     def joined(pieces: pa.Array) -> pa.Array:
@@ -129,9 +133,12 @@ def encode(
     text = F.coalesce(docs[text_column].cast("string"), F.lit(""))
     texts = docs.select(docs[id_column].alias("id"), text.alias("text"))
     is_long = F.length("text") > chunk
-    short = texts.filter(~is_long).select("id", encoded("text").alias("ids"))
+    id_type = texts.schema["id"].dataType.simpleString()
+    short = texts.filter(~is_long).mapInArrow(encoded, f"id {id_type}, ids binary")
     pieces = cut_in_step(texts.filter(is_long), pattern, chunk, overlap)
-    pieces = pieces.repartition("id", "digest", "start").withColumn("ids", encoded("text"))
+    pieces = pieces.repartition("id", "digest", "start").mapInArrow(
+        encoded, f"id {id_type}, digest string, copies bigint, start bigint, ids binary"
+    )
     ordered = F.array_sort(F.collect_list(F.struct("start", "ids")))
     long = (
         pieces.groupBy("id", "digest", "copies")
@@ -146,13 +153,15 @@ def decode(encoded: DataFrame, tokens: list[bytes], ids_column: str = "ids") ->
     """``encoded`` with the column ``decoded``: the bytes that its ids stand for."""
     shared = encoded.sparkSession.sparkContext.broadcast(tokens)
 
-    @F.arrow_udf("binary")
-    def decoded(ids: pa.Array) -> pa.Array:
+    def decoded(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         token = shared.value.__getitem__
-        numbers = (np.frombuffer(each or b"", "<u4").tolist() for each in ids.to_pylist())
-        return pa.array([b"".join(map(token, each)) for each in numbers], pa.binary())
+        for batch in batches:
+            for part in parts(batch, batch[ids_column]):
+                numbers = (np.frombuffer(each or b"", "<u4").tolist() for each in part[ids_column].to_pylist())
+                texts = pa.array([b"".join(map(token, each)) for each in numbers], pa.binary())
+                yield part.append_column("decoded", texts)
 
-    return encoded.withColumn("decoded", decoded(ids_column))
+    return encoded.mapInArrow(decoded, StructType([*encoded.schema, StructField("decoded", BinaryType())]))
 
 
 def run_byte_bpe(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:

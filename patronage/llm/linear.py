@@ -18,6 +18,8 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from patronage.llm.tokens import parts
+
 BUCKETS = 1 << 20
 BIAS = 0
 
@@ -137,6 +139,7 @@ def score_column(
 
     @F.arrow_udf("double")
     def scored(texts: pa.Array) -> pa.Array:
-        return pa.array(score(texts, shared.value), pa.float64())
+        scores = [score(part, shared.value) for part in parts(texts, texts)]
+        return pa.array(np.concatenate([np.empty(0), *scores]), pa.float64())
 
     return scored(text)

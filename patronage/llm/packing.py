@@ -22,11 +22,11 @@ import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from tokenizers import Tokenizer
 
+from patronage.llm.byte_bpe import RANKS_FILE, encoder_of, read_ranks
 from patronage.llm.numbering import number_rows
+from patronage.llm.tokens import parts
 
-TOKENIZER_FILE = "byte_bpe_50k.json"
 SEQUENCE_TOKENS = 2048
 END = (0).to_bytes(4, "little")
 _KNOWN_WORDS = 1 << 19
@@ -95,26 +95,30 @@ def plan_runs(counts: dict[int, int], most: int = SEQUENCE_TOKENS) -> np.ndarray
     return np.array(runs, np.int64).reshape(-1, 4)
 
 
-def _token_ids(tokenizer: Tokenizer, texts: list[str], known: dict[str, bytes]) -> Iterator[bytes]:
-    """The ids of each text. A space before other text always starts a new token, so words
-    are encoded once and looked up after that."""
+class _Words(dict):
+    """The ids of words that follow a space, each encoded when it is first met."""
 
-    def encoded(parts: list[str]) -> list[bytes]:
-        found = tokenizer.encode_batch(parts, add_special_tokens=False)
-        return [np.array(each.ids, "<u4").tobytes() for each in found]
+    def __init__(self, tokens: list[bytes]) -> None:
+        self.encoder = encoder_of(tokens)
 
-    split = [re.split(r" (?=\S)", text) for text in texts]
-    if len(known) > _KNOWN_WORDS:
-        known.clear()
-    new = list(set().union(*(parts[1:] for parts in split)).difference(known))
-    known.update(zip(new, encoded([" " + word for word in new]), strict=True))
-    for start, parts in zip(encoded([parts[0] for parts in split]), split, strict=True):
-        yield b"".join([start, *map(known.__getitem__, parts[1:])])
+    def ids(self, text: str) -> bytes:
+        return self.encoder.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+
+    def __missing__(self, word: str) -> bytes:
+        if len(self) >= _KNOWN_WORDS:
+            self.clear()
+        self[word] = found = self.ids(" " + word)
+        return found
+
+    def text_ids(self, text: str) -> bytes:
+        """The ids of a whole text: a space before other text always starts a new token."""
+        start, *words = re.split(r" (?=\S)", text)
+        return b"".join([self.ids(start), *map(self.__getitem__, words)])
 
 
 def cut_pieces(
     docs: DataFrame,
-    tokenizer_json: str,
+    tokens: list[bytes],
     most: int = SEQUENCE_TOKENS,
     id_column: str = "doc_id",
     text_column: str = "text",
@@ -122,20 +126,16 @@ def cut_pieces(
     """The tokenised documents, each closed by an end mark, as pieces of at most ``most``.
 
     Longer ones are cut from the back, so that only the first piece may be shorter."""
-    shared = docs.sparkSession.sparkContext.broadcast(tokenizer_json)  # as large as the vocabulary
+    shared = docs.sparkSession.sparkContext.broadcast(tokens)  # as large as the vocabulary
     text = F.coalesce(docs[text_column].cast("string"), F.lit("")).alias("text")
     texts = docs.select(docs[id_column].alias("id"), text)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        os.environ["TOKENIZERS_PARALLELISM"] = "false"  # Spark already uses every core
-        tokenizer = Tokenizer.from_str(shared.value)
-        tokenizer.encode_special_tokens = True
-        known: dict[str, bytes] = {}
+        known = _Words(shared.value)
         for batch in batches:
-            for low in range(0, batch.num_rows, 512):
-                part = batch.slice(low, 512)
+            for part in parts(batch, batch["text"]):
                 rows: list[tuple[int, int, int, int, int]] = []
-                for row, ids in enumerate(_token_ids(tokenizer, part["text"].to_pylist(), known)):
+                for row, ids in enumerate(map(known.text_ids, part["text"].to_pylist())):
                     ids += END
                     n = len(ids) // 4
                     starts = [0, *range(n % most or most, n, most)]
@@ -183,7 +183,6 @@ def run_packing(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None
 
 def pack_documents(docs: DataFrame, tokenizer_dir: str | None = None) -> DataFrame:
     """Tokenise ``docs`` once, keep the pieces in the checkpoint folder, and pack them."""
-    path = os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], TOKENIZER_FILE)
-    with open(path, encoding="utf-8") as file:
-        pieces = cut_pieces(docs, file.read())
+    tokens = read_ranks(os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], RANKS_FILE))
+    pieces = cut_pieces(docs, tokens)
     return pack(pieces.checkpoint()).withColumnRenamed("id", "doc_id")

@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import linear
-from patronage.llm.tokens import WORDS_AND_MARKS, mix, words
+from patronage.llm.tokens import WORDS_AND_MARKS, mix, parts, words
 
 MOST_EXAMPLES = 12_000
 ACCEPTED = 0.7
@@ -39,9 +39,12 @@ def features(texts: pa.Array | pa.ChunkedArray, used: np.ndarray | None = None)
 
 
 def _train(rows: pa.Table) -> np.ndarray:
-    made, values = features(rows["text"])
+    examples = []
+    for part in parts(rows, rows["text"]):
+        made, values = features(part["text"])
+        examples += made.examples(values)
     labels = (rows["quality"].to_numpy() > 0).astype(float)
-    return linear.follow_the_leader(made.examples(values), labels, rate=1.0, l1=0.5)
+    return linear.follow_the_leader(examples, labels, rate=1.0, l1=0.5)
 
 
 def _score(texts: pa.Array, weights: np.ndarray) -> np.ndarray:

@@ -7,12 +7,15 @@ word. The letters A-Z are lower-cased; all other bytes stay as they are.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
+PART_BYTES = 1 << 22
 
 _SPACES = np.frombuffer(b" \t\n\v\f\r", dtype=np.uint8)
 _BYTES = np.arange(256)
@@ -75,6 +78,19 @@ def text_buffer(texts: pa.Array | pa.ChunkedArray) -> tuple[np.ndarray, np.ndarr
     return np.frombuffer(data, np.uint8)[offsets[0] : offsets[-1]], offsets - offsets[0]
 
 
+def parts(batch: pa.RecordBatch | pa.Table | pa.Array, texts: pa.Array | pa.ChunkedArray) -> Iterator:
+    """``batch`` in parts whose ``texts`` take about PART_BYTES; a longer text is a part alone."""
+    if isinstance(texts, pa.ChunkedArray):
+        texts = texts.combine_chunks()
+    ends = np.cumsum(pc.fill_null(pc.binary_length(texts), 0).to_numpy(zero_copy_only=False))
+    low = 0
+    while low < len(texts):
+        before = ends[low - 1] if low else 0
+        high = max(low + 1, int(np.searchsorted(ends, before + PART_BYTES, side="right")))
+        yield batch.slice(low, high - low)
+        low = high
+
+
 def words(
     texts: pa.Array | pa.ChunkedArray, kinds: np.ndarray = WORDS, prefixes: tuple[int, ...] = ()
 ) -> Words:

@@ -22,7 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.llm import linear
-from patronage.llm.tokens import WORDS_AND_MARKS, mix, words
+from patronage.llm.tokens import WORDS_AND_MARKS, mix, parts, words
 
 #: The label columns in the order they are predicted; the last one decides. Poor text comes
 #: first, since what is normal there (symbols, shouting) is a sign of abuse elsewhere.
@@ -53,8 +53,10 @@ def _with_earlier(examples: list, earlier: np.ndarray) -> list:
 
 def _train(rows: pa.Table, categories: tuple[str, ...]) -> np.ndarray:
     size = linear.BUCKETS + len(categories)
-    made = features(rows["text"])
-    plain = made.examples(np.ones(len(made.bucket)))
+    plain = []
+    for part in parts(rows, rows["text"]):
+        made = features(part["text"])
+        plain += made.examples(np.ones(len(made.bucket)))
     fold = np.arange(rows.num_rows) % FOLDS
     earlier = np.empty((rows.num_rows, 0))
     chain = []
