@@ -74,12 +74,14 @@ def resolve_revisits(captures: DataFrame, period: str = PERIOD) -> DataFrame:
         F.coalesce("revisit", F.lit(False)).alias("revisit"),
         _lower_names(captures["headers"]).alias("headers"),
     )
-    response = F.when(~F.col("revisit"), F.struct("captured_at", "record_id", "headers"))
+    # Without a URL or a time, a response can't be told to be the earlier one of any revisit.
+    usable = ~F.col("revisit") & F.col("page").isNotNull() & F.col("captured_at").isNotNull()
+    response = F.when(usable, F.struct("captured_at", "record_id", "headers"))
     rows = rows.withColumn("response", response)
     # Maps can't be compared, so the latest response is chosen by its time and id alone.
-    order = F.when(~F.col("revisit"), F.struct("captured_at", "record_id"))
+    order = F.when(F.col("response").isNotNull(), F.struct("captured_at", "record_id"))
     latest = (
-        rows.filter("not revisit and page is not null and captured_at is not null")
+        rows.filter("response is not null")
         .groupBy("page", "period")
         .agg(F.max_by("response", order).alias("latest"))
     )
