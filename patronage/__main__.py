@@ -3,7 +3,7 @@
     python -m patronage <job> <tables_dir> [--output DIR]
 
 Jobs: loyalty_batch, delivery_batch, subscription_batch (write every result
-of an area), loyalty_customer_summary, delivery_order_facts,
+of an area), clean_order_items, clean_deliveries, loyalty_customer_summary, delivery_order_facts,
 runner_performance_summary (write one table), the streams
 customer_points_stream, daily_revenue_stream, order_volume_by_hour_stream,
 runner_deliveries_stream, clean_order_items_stream, current_plan_stream, and
@@ -24,6 +24,8 @@ from patronage.plans import batch
 from patronage.streaming import jobs as streams
 
 WRITING_JOBS = {
+    "clean_order_items": batch.write_clean_order_items,
+    "clean_deliveries": batch.write_clean_deliveries,
     "loyalty_batch": batch.loyalty_batch,
     "delivery_batch": batch.delivery_batch,
     "subscription_batch": batch.subscription_batch,

@@ -8,7 +8,6 @@ from patronage.functions.calendar import (
     in_year,
     padded_month_name,
     sunday_week_number,
-    two_digit_hour,
     weekday_name,
     whole_minutes_between,
 )
@@ -54,7 +53,6 @@ __all__ = [
     "strip",
     "sunday_week_number",
     "token_id",
-    "two_digit_hour",
     "weekday_name",
     "whole_minutes_between",
 ]

@@ -39,13 +39,6 @@ def whole_minutes_between(start: Column | str, end: Column | str) -> Column:
     return F.timestamp_diff("MINUTE", _col(start), _col(end))
 
 
-def two_digit_hour(ts: Column | str) -> Column:
-    """Hour of day as two-digit text, '00' to '23'."""
-    return F.lpad(F.hour(_col(ts)).cast("string"), 2, "0")
-
-
-def year_start(year: int) -> Column:
-    return F.lit(dt.date(year, 1, 1))
 
 
 def in_year(d: Column | str, year: int) -> Column:

@@ -57,3 +57,10 @@ def integer_percentage(part: Column | str, whole: Column | str) -> Column:
     a = (_col(part).cast("decimal(38,0)") * 100).cast("decimal(38,0)")
     b = _col(whole).cast("decimal(38,0)")
     return F.when(b > 0, _exact_quotient(a, b).cast("bigint"))
+
+
+def approx_distinct(column: str) -> Column:
+    """Approximate number of distinct non-NULL values: a HyperLogLog sketch of
+    2^15 registers over value hashes, with a standard error near 0.5%."""
+    hashed = F.when(F.col(column).isNotNull(), F.xxhash64(column))
+    return F.hll_sketch_estimate(F.hll_sketch_agg(hashed, F.lit(15)))

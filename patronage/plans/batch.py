@@ -50,6 +50,18 @@ def _output(spark: SparkSession, job: str, tables_dir: str, output_dir: str | No
     return output_dir or f"{job_dir(spark, job, tables_dir)}/tables"
 
 
+def write_clean_order_items(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the cleaned order-items table, replacing an earlier one; returns the table."""
+    path = f"{_output(spark, 'clean_order_items', tables_dir, output_dir)}/order_items"
+    return write_table(delivery.load_items(spark, tables_dir), path)
+
+
+def write_clean_deliveries(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
+    """Write the cleaned deliveries table, replacing an earlier one; returns the table."""
+    path = f"{_output(spark, 'clean_deliveries', tables_dir, output_dir)}/deliveries"
+    return write_table(delivery.load_runs(spark, tables_dir), path)
+
+
 def loyalty_batch(spark: SparkSession, tables_dir: str, output_dir: str | None = None) -> DataFrame:
     """Run the twelve loyalty queries with default parameters and write each."""
     purchases, menu, members = read_tables(spark, tables_dir, "purchases", "menu", "members")

@@ -26,10 +26,18 @@ from patronage.operators.histories import N, state_grain
 from patronage.plans.subscriptions import CHURN, CID, DATE, PLAN, TRIAL
 from patronage.sources.tables import read_table
 
-def churn_examples(subs: DataFrame) -> DataFrame:
+NO_PLAN, UNKNOWN_PLAN = 0, 1
+
+
+def churn_examples(subs: DataFrame, plans: DataFrame) -> DataFrame:
     """One row per distinct (customer, plan, date) step with its features,
     ``label`` (1.0 when the next step is churn, NULL for the last step) and
-    ``is_last``."""
+    ``is_last``.
+
+    Plans are numbered by their place in ``plans``, a small lookup, so the size
+    of the features does not depend on the codes; unknown plans share a number."""
+    codes = plans.select(PLAN).distinct()
+    places = codes.select(PLAN, (F.row_number().over(Window.orderBy(PLAN)) + UNKNOWN_PLAN).alias("place"))
     steps = state_grain(subs, CID, DATE, PLAN).drop(N)
     w = Window.partitionBy(CID).orderBy(DATE, PLAN)
     whole = Window.partitionBy(CID)
@@ -37,13 +45,11 @@ def churn_examples(subs: DataFrame) -> DataFrame:
     previous_date = F.lag(DATE).over(w)
     next_plan = F.lead(PLAN).over(w)
     first_plan = F.first(PLAN).over(w.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing))
-    return steps.select(
+    features = steps.select(
         CID,
         PLAN,
         DATE,
-        # Plans are small non-negative codes; index 0 is kept for "none".
-        (F.col(PLAN) + 1).cast("double").alias("plan_index"),
-        F.coalesce(previous_plan + 1, F.lit(0)).cast("double").alias("previous_index"),
+        previous_plan.alias("previous_plan"),
         F.coalesce(F.datediff(F.col(DATE), previous_date), F.lit(0)).cast("double").alias("previous_days"),
         (F.row_number().over(w) - 1).cast("double").alias("prior_changes"),
         F.datediff(F.col(DATE), F.min(DATE).over(whole)).cast("double").alias("tenure_days"),
@@ -51,6 +57,18 @@ def churn_examples(subs: DataFrame) -> DataFrame:
         F.when(next_plan.isNotNull(), (next_plan == CHURN).cast("double")).alias("label"),
         next_plan.isNull().alias("is_last"),
     )
+    previous = places.select(F.col(PLAN).alias("previous_plan"), F.col("place").alias("previous_place"))
+    known = F.coalesce("previous_place", F.lit(UNKNOWN_PLAN))
+    return (
+        features.join(places, PLAN, "left")
+        .join(previous, "previous_plan", "left")
+        .withColumn("plan_index", F.coalesce("place", F.lit(UNKNOWN_PLAN)).cast("double"))
+        .withColumn(
+            "previous_index",
+            F.when(F.col("previous_plan").isNull(), NO_PLAN).otherwise(known).cast("double"),
+        )
+        .drop("place", "previous_plan", "previous_place")
+    )
 
 
 def churn_pipeline() -> Pipeline:
@@ -74,18 +92,18 @@ def training_examples(examples: DataFrame) -> DataFrame:
     return examples.where(F.col("label").isNotNull() & (F.col(PLAN) != CHURN))
 
 
-def fit_churn_model(subs: DataFrame) -> PipelineModel:
+def fit_churn_model(subs: DataFrame, plans: DataFrame) -> PipelineModel:
     """Fit the churn pipeline on every step that has a next step.
 
     The optimiser passes over the examples many times, so they are first
     written to the session's checkpoint folder: the iterations read that copy,
     and a lost executor recomputes from it rather than from the raw table."""
-    return churn_pipeline().fit(training_examples(churn_examples(subs)).checkpoint())
+    return churn_pipeline().fit(training_examples(churn_examples(subs, plans)).checkpoint())
 
 
 def score_active_subscribers(model: PipelineModel, subs: DataFrame, plans: DataFrame) -> DataFrame:
     """Churn probability of each customer's current (last, non-churn) step."""
-    active = churn_examples(subs).where(F.col("is_last") & (F.col(PLAN) != CHURN))
+    active = churn_examples(subs, plans).where(F.col("is_last") & (F.col(PLAN) != CHURN))
     scored = model.transform(active)
     probability = F.get(vector_to_array(F.col("probability")), 1)
     return scored.join(plans.select(PLAN, "plan_name"), PLAN, "left").select(
@@ -101,7 +119,7 @@ def score_active_subscribers(model: PipelineModel, subs: DataFrame, plans: DataF
 
 def churn_risk_model(subs: DataFrame, plans: DataFrame) -> DataFrame:
     """Fit on the histories and score the active subscribers."""
-    return score_active_subscribers(fit_churn_model(subs), subs, plans)
+    return score_active_subscribers(fit_churn_model(subs, plans), subs, plans)
 
 
 def run_churn_risk_model(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -27,7 +27,7 @@ from __future__ import annotations
 import re
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from patronage.functions.calendar import (
@@ -45,7 +45,6 @@ from patronage.functions.text import (
     parse_duration_minutes,
     token_id,
 )
-from patronage.operators.joins import broadcast_if_small
 from patronage.operators.lists import decode_lists, token_counts
 from patronage.operators.ranking import keep_max
 from patronage.operators.spines import category_counts, date_spine, dense_counts, integer_spine
@@ -59,9 +58,6 @@ CLEAN_DELIVERIES_SCHEMA = (
     "duration BIGINT, cancellation STRING"
 )
 DEFAULT_PRODUCTS = ("Meatlovers", "Vegetarian")
-# Distinct topping-list texts up to which their decoded labels are broadcast
-# to the item rows instead of shuffling the items.
-DECODED_LISTS_BROADCAST_ROWS = 200_000
 
 
 # --------------------------------------------------------------------------
@@ -756,23 +752,26 @@ def item_labels(
     Only the first and last token of a list are named unless ``all_tokens``.
     The label is NULL when the pizza name is unknown, exclusions is NULL, or a
     selected token is not the id of a named topping.  Lists are decoded once
-    per distinct text and joined back, broadcast when the distinct texts are
-    few (checked), so the item rows are not shuffled; ``keep`` passes extra
-    columns through.
+    per distinct text and joined back; rows without a list need no lookup and
+    are spread by their order; ``keep`` passes extra columns through.
     """
     texts = items.select(F.col("exclusions").alias("list")).unionByName(
         items.select(F.col("extras").alias("list"))
     ).where(F.col("list") != "")
-    decoded = broadcast_if_small(
-        decode_lists(texts, "list", toppings, "topping_id", "topping_name", all_tokens),
-        DECODED_LISTS_BROADCAST_ROWS,
-    )
-    excl = decoded.select(F.col("list").alias("exclusions"), F.col("labels").alias("__excl"))
-    extra = decoded.select(F.col("list").alias("extras"), F.col("labels").alias("__extra"))
+    decoded = decode_lists(texts, "list", toppings, "topping_id", "topping_name", all_tokens)
+    list_key = F.concat(F.lit("list "), F.col("list"))
+    excl = decoded.select(list_key.alias("__excl_key"), F.col("labels").alias("__excl"))
+    extra = decoded.select(list_key.alias("__extra_key"), F.col("labels").alias("__extra"))
+
+    def key(column: str) -> Column:
+        spread = F.concat(F.lit("order "), F.coalesce(F.col(OID).cast("string"), F.lit("")))
+        return F.when(F.col(column) != "", F.concat(F.lit("list "), F.col(column))).otherwise(spread)
+
     joined = (
         items.join(names, "pizza_id", "left")
-        .join(excl, "exclusions", "left")
-        .join(extra, "extras", "left")
+        .withColumns({"__excl_key": key("exclusions"), "__extra_key": key("extras")})
+        .join(excl, "__excl_key", "left")
+        .join(extra, "__extra_key", "left")
     )
     label = F.when(
         F.col("pizza_name").isNotNull() & F.col("exclusions").isNotNull(),
@@ -900,14 +899,6 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "customer_orders")
 
 
-def run_clean_order_items(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_items(spark, tables_dir)
-
-
-def run_clean_deliveries(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return load_runs(spark, tables_dir)
-
-
 def run_item_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return item_count(load_items(spark, tables_dir))
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import as_date
 from patronage.operators.asof import nearest_events
-from patronage.functions.numbers import percentage_half_up, ratio_half_up
+from patronage.functions.numbers import approx_distinct, percentage_half_up, ratio_half_up
 from patronage.operators.ranking import keep_max
 from patronage.plans._sql import half_up_sql
 from patronage.sources.tables import read_tables
@@ -112,9 +112,9 @@ FROM purchases WHERE customer_id IS NOT NULL GROUP BY customer_id
 def first_purchase(purchases: DataFrame, menu: DataFrame) -> DataFrame:
     """Distinct product names each customer bought on their first purchase date;
     NULL name for products missing from the menu or unnamed."""
-    rows = _dated(purchases).select(CID, DATE, PID)
-    firsts = rows.groupBy(CID).agg(F.min(DATE).alias(DATE))
-    on_first = rows.join(firsts, [CID, DATE], "left_semi")
+    rows = _dated(purchases).select(CID, DATE, PID).distinct()
+    first_date = F.min(DATE).over(Window.partitionBy(CID))
+    on_first = rows.withColumn("__first", first_date).where(F.col(DATE) == F.col("__first"))
     return (
         on_first.join(menu.select(PID, NAME), PID, "left")
         .select(CID, NAME)
@@ -593,9 +593,8 @@ def points_liability_by_month(
     that month, for every month from the first to the last with purchases;
     months without points show 0.
 
-    The running total spreads each month's sum over the later months of the
-    span (a calendar-bounded expansion) instead of a window over one
-    partition."""
+    Purchases are summed by month first; the running total and the empty
+    months are made from those few rows."""
     priced = (
         _dated(purchases)
         .select(DATE, PID)
@@ -605,25 +604,17 @@ def points_liability_by_month(
     monthly = priced.groupBy(F.trunc(DATE, "month").alias("month_start")).agg(
         F.coalesce(F.sum(F.col(PRICE) * factor), F.lit(0)).cast(AMOUNT).alias("points_earned")
     )
-    last = monthly.agg(F.max("month_start")).scalar()
-    step = F.expr("interval 1 month")
-    bounds = monthly.agg(F.min("month_start").alias("lo"), F.max("month_start").alias("hi"))
-    months = bounds.where(F.col("lo").isNotNull()).select(
-        F.explode(F.sequence("lo", "hi", step)).alias("month_start")
-    )
-    spread = monthly.select(
-        F.explode(F.sequence(F.col("month_start"), last, step)).alias("month_start"), "points_earned"
-    )
-    to_date = spread.groupBy("month_start").agg(F.sum("points_earned").alias("points_to_date"))
-    return (
-        months.join(monthly, "month_start", "left")
-        .join(to_date, "month_start", "left")
-        .select(
-            "month_start",
-            F.coalesce(F.col("points_earned"), F.lit(0)).cast(AMOUNT).alias("points_earned"),
-            F.coalesce(F.col("points_to_date"), F.lit(0)).cast(AMOUNT).alias("points_to_date"),
-        )
+    in_order = Window.orderBy("month_start")
+    following = F.coalesce(F.lead("month_start").over(in_order), F.add_months("month_start", 1))
+    totals = monthly.select(
+        F.col("month_start").alias("own_month"),
+        "points_earned",
+        F.sum("points_earned").over(in_order).cast(AMOUNT).alias("points_to_date"),
+        F.sequence("month_start", F.add_months(following, -1), F.expr("interval 1 month")).alias("months"),
     )
+    filled = totals.withColumn("month_start", F.explode("months"))
+    earned = F.when(F.col("month_start") == F.col("own_month"), F.col("points_earned")).otherwise(F.lit(0))
+    return filled.select("month_start", earned.cast(AMOUNT).alias("points_earned"), "points_to_date")
 
 
 POINTS_LIABILITY_BY_MONTH_SQL = """
@@ -642,7 +633,7 @@ FROM s LEFT JOIN m ON m.month_start = s.month_start
 
 
 def member_churn_signals(
-    purchases: DataFrame, members: DataFrame, factor: int = 2, min_visits: int = 3
+    purchases: DataFrame, members: DataFrame, factor: int = 2, min_visits: int = 2
 ) -> DataFrame:
     """Members whose time since their last visit exceeds ``factor`` times their
     usual gap between visits: for each member with at least ``min_visits``
@@ -688,7 +679,7 @@ t AS (SELECT MAX(order_date) AS latest FROM purchases WHERE customer_id IS NOT N
 SELECT m.customer_id, m.visit_days, m.last_visit, m.usual_gap_days,
        CAST(t.latest - m.last_visit AS INTEGER) AS days_since_last_visit
 FROM m, t
-WHERE m.visit_days >= 3 AND (t.latest - m.last_visit) > m.usual_gap_days * 2
+WHERE m.visit_days >= 2 AND (t.latest - m.last_visit) > m.usual_gap_days * 2
 """
 
 
@@ -775,13 +766,13 @@ FROM k JOIN k s ON s.cohort_month = k.cohort_month AND s.months_since = 0
 """
 
 
-def approx_daily_visitors(purchases: DataFrame, relative_error: float = 0.01) -> DataFrame:
-    """Approximate distinct customers per purchase date (HyperLogLog++, one
-    small sketch per date merged across partitions)."""
+def approx_daily_visitors(purchases: DataFrame) -> DataFrame:
+    """Approximate distinct customers per purchase date, within about 1%: one
+    small sketch of customer hashes per date, merged across partitions."""
     return (
         purchases.where(F.col(DATE).isNotNull())
         .groupBy(DATE)
-        .agg(F.approx_count_distinct(CID, rsd=relative_error).cast("bigint").alias("visitors"))
+        .agg(approx_distinct(CID).alias("visitors"))
     )
 
 

@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import after_year, as_date, in_year, padded_month_name
 from patronage.functions.numbers import (
+    approx_distinct,
     exact_ratio,
     integer_percentage,
     percentage_half_up,
@@ -91,11 +92,9 @@ def customer_count(subs: DataFrame) -> DataFrame:
 CUSTOMER_COUNT_SQL = "SELECT COUNT(DISTINCT customer_id) AS customers FROM subscriptions"
 
 
-def approx_customer_count(subs: DataFrame, relative_error: float = 0.005) -> DataFrame:
-    """Approximate distinct customers (HyperLogLog++ sketches merged across
-    partitions; relative standard error ``relative_error``, so a 2% bound is
-    four standard errors wide).  One global sketch of 2^16 registers."""
-    return subs.agg(F.approx_count_distinct(CID, rsd=relative_error).cast("bigint").alias("customers"))
+def approx_customer_count(subs: DataFrame) -> DataFrame:
+    """Approximate distinct customers, within about 1%, from one small sketch."""
+    return subs.agg(approx_distinct(CID).alias("customers"))
 
 
 def _trials(subs: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ from patronage.operators.spines import dense_counts, integer_spine
 from patronage.plans.delivery import clean_deliveries, clean_order_items, delivered
 from patronage.plans.loyalty import BONUS_PRODUCTS, MULTIPLIER, RATE, _points_factor
 from patronage.plans.subscriptions import merge_current_plans
-from patronage.sources.tables import declared_schema, read_table
+from patronage.sources.tables import declared_schema, read_table, table_path
 from patronage.streaming.keyed_table import KeyedTable, replace_by_key
 from patronage.workspace import job_dir
 
@@ -220,76 +220,92 @@ def current_plan_table(spark: SparkSession, table_path: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _single_file(table: str) -> str:
-    return f"{table}.parquet"
+def table_files(spark: SparkSession, tables_dir: str, table: str) -> tuple[str, str]:
+    """The folder to stream ``table`` from and the names of its files there.
+
+    A table that is a folder of part files is its own source; a table that is one
+    file is picked by name from the folder that holds it."""
+    path = spark._jvm.org.apache.hadoop.fs.Path(table_path(tables_dir, table))
+    files = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    if files.getFileStatus(path).isDirectory():
+        return table_path(tables_dir, table), "*"
+    return tables_dir, f"{table}.parquet"
 
 
 def run_customer_points_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    source, names = table_files(spark, tables_dir, "purchases")
     return customer_points_stream(
         spark,
-        tables_dir,
+        source,
         read_table(spark, tables_dir, "menu"),
         job_dir(spark, "customer_points_stream", tables_dir),
-        _single_file("purchases"),
+        names,
     )
 
 
 def run_daily_revenue_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    source, names = table_files(spark, tables_dir, "purchases")
     return daily_revenue_stream(
         spark,
-        tables_dir,
+        source,
         read_table(spark, tables_dir, "menu"),
         job_dir(spark, "daily_revenue_stream", tables_dir),
-        _single_file("purchases"),
+        names,
     )
 
 
 def run_order_volume_by_hour_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    source, names = table_files(spark, tables_dir, "customer_orders")
     return order_volume_by_hour_stream(
         spark,
-        tables_dir,
+        source,
         job_dir(spark, "order_volume_by_hour_stream", tables_dir),
-        _single_file("customer_orders"),
+        names,
     )
 
 
 def run_runner_deliveries_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    source, names = table_files(spark, tables_dir, "runner_orders")
     return runner_deliveries_stream(
         spark,
-        tables_dir,
+        source,
         job_dir(spark, "runner_deliveries_stream", tables_dir),
-        _single_file("runner_orders"),
+        names,
     )
 
 
 def run_clean_order_items_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    source, names = table_files(spark, tables_dir, "customer_orders")
     return clean_order_items_stream(
         spark,
-        tables_dir,
+        source,
         job_dir(spark, "clean_order_items_stream", tables_dir),
-        _single_file("customer_orders"),
+        names,
     )
 
 
 def run_current_plan_stream(spark: SparkSession, tables_dir: str) -> DataFrame:
+    source, names = table_files(spark, tables_dir, "subscriptions")
     return current_plan_stream(
         spark,
-        tables_dir,
+        source,
         read_table(spark, tables_dir, "plans"),
         job_dir(spark, "current_plan_stream", tables_dir),
-        _single_file("subscriptions"),
+        names,
     )
 
 
 def run_current_plan_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Merge the subscriptions table as one loaded batch (batch 0) into the
-    current-plan table of this input and return the table."""
+    """Merge what the subscriptions table holds now into the current-plan table of this
+    input and return the table.  Every run is a new load with the next batch number;
+    rows merged before change nothing."""
     path = f"{job_dir(spark, 'current_plan_upsert', tables_dir)}/table"
+    latest = KeyedTable(spark, path, CURRENT_PLAN_SCHEMA).latest_version()
     upsert_current_plans(
         spark,
         path,
         read_table(spark, tables_dir, "subscriptions"),
         read_table(spark, tables_dir, "plans"),
-        batch_id=0,
+        batch_id=0 if latest is None else latest + 1,
     )
     return current_plan_table(spark, path)

@@ -43,7 +43,9 @@ class KeyedTable:
         """The highest committed version, or None for a new table."""
         try:
             commits = self.spark.read.schema("committed BOOLEAN, version BIGINT").json(self._commits)
-        except AnalysisException:
+        except AnalysisException as error:
+            if error.getCondition() != "PATH_NOT_FOUND":
+                raise
             return None
         row = commits.agg(F.max("version").alias("v")).first()
         return None if row is None or row["v"] is None else int(row["v"])

@@ -73,7 +73,7 @@ def test_matches_sql_on_odd_rows(spark, odd, name):
 
 
 def test_cleaning_is_idempotent(spark, odd):
-    items = delivery.run_clean_order_items(spark, odd)
+    items = delivery.load_items(spark, odd)
     again = delivery.clean_order_items(items)
     assert items.exceptAll(again).count() == 0 and again.exceptAll(items).count() == 0
 
