@@ -5,7 +5,7 @@ import math
 import pytest
 from pyspark.sql import functions as F
 
-from patronage.plans import delivery
+from patronage.plans import batch, delivery
 from tests.fixtures import frame
 from tests.oracle import assert_same_rows
 
@@ -56,19 +56,24 @@ def small(spark):
     }
 
 
+def query(name):
+    """The job behind a query name; the cleaned tables are written and read back."""
+    return getattr(batch, f"write_{name}") if name.startswith("clean_") else getattr(delivery, f"run_{name}")
+
+
 def rows(df):
     return [tuple(r) for r in df.collect()]
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_at_sf001(spark, sf001, name):
-    df = getattr(delivery, f"run_{name}")(spark, sf001)
+    df = query(name)(spark, sf001)
     assert_same_rows(df, sf001, getattr(delivery, f"{name.upper()}_SQL"))
 
 
 @pytest.mark.parametrize("name", WITH_SQL)
 def test_matches_sql_on_odd_rows(spark, odd, name):
-    df = getattr(delivery, f"run_{name}")(spark, odd)
+    df = query(name)(spark, odd)
     assert_same_rows(df, odd, getattr(delivery, f"{name.upper()}_SQL"))
 
 
