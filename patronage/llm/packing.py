@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import os
 import re
+import struct
 import zlib
 from collections.abc import Iterator
 
@@ -102,7 +103,8 @@ class _Words(dict):
         self.encoder = encoder_of(tokens)
 
     def ids(self, text: str) -> bytes:
-        return self.encoder.encode_to_numpy(text, disallowed_special=()).astype("<u4").tobytes()
+        ids = self.encoder.encode_ordinary(text)
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def __missing__(self, word: str) -> bytes:
         if len(self) >= _KNOWN_WORDS:
