@@ -1,20 +1,22 @@
 """Near duplicates: documents whose sets of word n-grams have a high Jaccard similarity.
 
 The distinct sets are stored in a prefix tree that is spread over the cluster. All n-grams
-have one global order, that of their hashes. Two similar sets agree on most of the first
-n-grams in that order, so they share short paths in the tree; the rows of a node are the sets
-that run through it. Sets that meet in a node are compared only if the n-grams before and
-after it could still make up the overlap that the threshold needs; whole branches of sets
-that are too short or too far off fall away there. What is left is counted exactly on the
-complete sets.
-
-Small sets enter the tree with as many single n-grams as two similar sets can't both miss.
-Larger ones enter with paths of ``DEPTH`` n-grams among their first ``FIRST``; at the
-threshold, two of them miss each other with a chance of about one in a million.
-
-A very common n-gram or a large family of near copies fills a node with many sets. There each
-set meets its next ``PARTNERS`` sets, in one order for all nodes, and links join through
-others. Nodes with fewer sets compare all of them.
+have one global order. Two similar sets agree on most of the first n-grams in that order, so
+they share short paths in the tree; the rows of a node are the sets that run through it. Sets
+that meet in a node are compared only if the n-grams before and after it could still make up
+the overlap that the threshold needs; whole branches of sets that are too short or too far
+off fall away there. What is left is counted exactly on the complete sets.
+
+Small sets are ordered from their rarest n-gram on, and enter the tree with as many single
+n-grams as two similar sets can't both miss. Larger ones are ordered by hash and enter with
+paths of ``DEPTH`` n-grams among their first ``FIRST``; at the threshold, two of them miss
+each other with a chance of about one in a million.
+
+A large family of near copies fills a node with many sets. Each set first meets its next
+``PARTNERS`` sets there, which joins most of the family. Then the nodes that still hold
+several components compare all sets of different components, in blocks. A bitmap of each set
+tells how far two sets differ at least, so hardly any pair but the links leaves a block. That
+second step takes time with the square of such a node, but no link is lost.
 
 Defined results for odd input: a text without words, or null, has no n-grams and is linked
 with nothing; one with fewer than ``N`` words has its whole sequence as one n-gram; equal
@@ -25,10 +27,12 @@ from __future__ import annotations
 
 import hashlib
 from collections.abc import Iterator
+from functools import reduce
+from operator import add
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.llm.components import connected_components
@@ -40,6 +44,8 @@ DEPTH = 4
 FIRST = 64
 SMALL = 100
 PARTNERS = 7
+BLOCK = 1000
+BITMAP_WORDS = 8
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -62,74 +68,111 @@ def ngram_sets(texts: pa.Array, n: int = N) -> Iterator[np.ndarray]:
             yield np.empty(0, np.uint64)
 
 
+def _bitmap(grams: np.ndarray) -> np.ndarray:
+    """One bit per group of hashes: whether the set has an odd number of them."""
+    bits = 64 * BITMAP_WORDS
+    odd = np.bincount((grams % np.uint64(bits)).astype(np.int64), minlength=bits) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64)
+
+
 def _sketches(texts: DataFrame) -> DataFrame:
-    """Per document the size of its set, a digest of it and its first n-grams in order."""
+    """Per document the size of its set, a digest and a bitmap of it, and its first n-grams by
+    hash; all of them if the set is small."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, batch["text"]):
                 sets = list(ngram_sets(part["text"]))
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-                columns = [pa.array([len(s) for s in sets], pa.int64()), pa.array(digests, pa.binary())]
-                columns.append(pa.array([s[:FIRST].tobytes() for s in sets], pa.binary()))
-                yield pa.RecordBatch.from_arrays([part["id"], *columns], ["id", "size", "digest", "first"])
+                first = [s[: FIRST if len(s) > SMALL else SMALL].view(np.int64) for s in sets]
+                columns = [
+                    pa.array([len(s) for s in sets], pa.int64()),
+                    pa.array(digests, pa.binary()),
+                    pa.array([_bitmap(s) for s in sets], pa.list_(pa.int64())),
+                    pa.array(first, pa.list_(pa.int64())),
+                ]
+                yield pa.RecordBatch.from_arrays([part["id"], *columns], ["id", "size", "digest", "bitmap", "first"])
 
     id_type = texts.schema["id"].dataType.simpleString()
-    return texts.mapInArrow(run, f"id {id_type}, size bigint, digest binary, first binary")
+    return texts.mapInArrow(run, f"id {id_type}, size bigint, digest binary, bitmap array<bigint>, first array<bigint>")
 
 
-def _paths(size: int, first: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The nodes that a set runs through and where in its order they begin."""
-    nodes, starts = [], []
-    if size <= SMALL:
-        needed = -(-size * PERCENT // 100)
-        nodes.append(mix(first[: size - needed + 1]))
-        starts.append(np.arange(len(nodes[0])))
-    if size * 100 > SMALL * PERCENT:
-        count = len(first) - DEPTH + 1
-        path = np.zeros(count, np.uint64)
-        for at in range(DEPTH):
-            path = path * _FACTOR + first[at : at + count]
-        nodes.append(mix(path))
-        starts.append(np.arange(count))
-    return np.concatenate(nodes), np.concatenate(starts)
+def _small_nodes(sets: DataFrame) -> DataFrame:
+    """The nodes of small sets: single n-grams, the rarest of each set."""
+    grams = sets.filter(F.col("size") <= SMALL).select("id", "size", F.explode("first").alias("node"))
+    ordered = (
+        grams.join(grams.groupBy("node").agg(F.count("*").alias("n")), "node")
+        .groupBy("id", "size")
+        .agg(F.sort_array(F.collect_list(F.struct("n", "node"))).alias("grams"))
+    )
+    needed = F.ceil(F.col("size") * PERCENT / 100)
+    entered = F.slice("grams", F.lit(1), (F.col("size") - needed + 1).cast("int"))
+    return ordered.select("id", "size", F.posexplode(entered).alias("start", "gram")).select(
+        F.col("gram.node").alias("node"), "id", "size", F.col("start").cast("bigint").alias("start")
+    )
 
 
-def _tree(sets: DataFrame) -> DataFrame:
-    """One row for each node and set that runs through it."""
+def _large_nodes(sets: DataFrame) -> DataFrame:
+    """The nodes of larger sets: paths of ``DEPTH`` n-grams that follow each other by hash."""
+    sets = sets.filter(F.col("size") * 100 > SMALL * PERCENT)
+    starts = F.sequence(F.lit(0), F.least(F.size("first"), F.lit(FIRST)) - DEPTH)
+    path = F.transform(starts, lambda at: F.xxhash64(F.slice("first", at + 1, DEPTH)))
+    return sets.select("id", "size", F.posexplode(path).alias("start", "node")).select(
+        "node", "id", "size", F.col("start").cast("bigint").alias("start")
+    )
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            for low in range(0, batch.num_rows, 1024):
-                part = batch.slice(low, 1024)
-                pairs = zip(part["size"].to_pylist(), part["first"].to_pylist(), strict=True)
-                found = [_paths(size, np.frombuffer(first, np.uint64)) for size, first in pairs]
-                row = np.repeat(np.arange(len(found)), [len(nodes) for nodes, _ in found])
-                nodes, starts = (np.concatenate(each) for each in zip(*found, strict=True))
-                yield pa.RecordBatch.from_arrays(
-                    [
-                        pa.array(nodes.view(np.int64)),
-                        part["id"].take(pa.array(row)),
-                        part["size"].take(pa.array(row)),
-                        pa.array(starts, pa.int64()),
-                    ],
-                    ["node", "id", "size", "start"],
-                )
-
-    id_type = sets.schema["id"].dataType.simpleString()
-    return sets.mapInArrow(run, f"node bigint, id {id_type}, size bigint, start bigint")
-
-
-def _candidates(tree: DataFrame) -> DataFrame:
-    """Pairs of sets that meet in a node and could overlap enough."""
+
+def _could_overlap(a: str, b: str) -> Column:
+    """Whether the n-grams before and after a shared node can make up the overlap needed."""
+    before = F.least(f"{a}start", f"{b}start")
+    after = F.least(F.col(f"{a}size") - F.col(f"{a}start"), F.col(f"{b}size") - F.col(f"{b}start"))
+    return (100 + PERCENT) * (before + after) >= PERCENT * (F.col(f"{a}size") + F.col(f"{b}size"))
+
+
+def _could_be_close(a: str, b: str) -> Column:
+    """Whether the bitmaps allow the similarity: two sets differ in at least as many n-grams as
+    their bitmaps do in bits."""
+    words = [F.col(f"{a}bitmap")[at].bitwiseXOR(F.col(f"{b}bitmap")[at]) for at in range(BITMAP_WORDS)]
+    different = reduce(add, map(F.bit_count, words))
+    return (100 + PERCENT) * different <= (100 - PERCENT) * (F.col(f"{a}size") + F.col(f"{b}size"))
+
+
+def _neighbours(tree: DataFrame, sets: DataFrame) -> DataFrame:
+    """Pairs of sets that follow each other in a node and could be similar."""
     following = Window.partitionBy("node").orderBy(F.xxhash64("id"), "id").rowsBetween(1, PARTNERS)
     met = tree.withColumn("others", F.collect_list(F.struct("id", "size", "start")).over(following))
     met = met.filter(F.size("others") > 0).withColumn("other", F.explode("others"))
-    before = F.least("start", "other.start")
-    after = F.least(F.col("size") - F.col("start"), F.col("other.size") - F.col("other.start"))
-    enough = (100 + PERCENT) * (before + after) >= PERCENT * (F.col("size") + F.col("other.size"))
     a, b = F.least("id", "other.id").alias("a"), F.greatest("id", "other.id").alias("b")
-    return met.filter(enough).select(a, b).filter("a != b").distinct()
+    pairs = met.filter(_could_overlap("", "other.")).select(a, b).filter("a != b").distinct()
+    left = sets.select(F.col("id").alias("a"), F.struct("size", "bitmap").alias("left"))
+    right = sets.select(F.col("id").alias("b"), F.struct("size", "bitmap").alias("right"))
+    return pairs.join(left, "a").join(right, "b").filter(_could_be_close("left.", "right.")).select("a", "b")
+
+
+def _across_components(tree: DataFrame, sets: DataFrame, components: DataFrame) -> DataFrame:
+    """Pairs of sets from different components that meet in a node with more sets than
+    neighbours cover, and could be similar."""
+    full = tree.withColumn("n", F.count("*").over(Window.partitionBy("node"))).filter(F.col("n") > PARTNERS + 1)
+    full = full.join(components, "id", "left").withColumn("component", F.coalesce("component", "id"))
+    full = full.checkpoint()
+    mixed = full.groupBy("node").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+    rows = full.join(mixed.filter("low < high").select("node"), "node").join(sets.select("id", "bitmap"), "id")
+    blocks = F.ceil(F.col("n") / BLOCK)
+    rows = rows.withColumn("blocks", blocks).withColumn("block", F.pmod(F.xxhash64("id"), "blocks"))
+    row = F.struct("id", "size", "start", "component", "bitmap")
+    later = F.explode(F.sequence("block", F.col("blocks") - 1))
+    earlier = F.explode(F.sequence(F.lit(0).cast("bigint"), "block"))
+    left = rows.select("node", F.col("block").alias("i"), later.alias("j"), row.alias("left"))
+    right = rows.select("node", earlier.alias("i"), F.col("block").alias("j"), row.alias("right"))
+    apart = (F.col("left.component") != F.col("right.component")) & (
+        (F.col("i") < F.col("j")) | (F.col("left.id") < F.col("right.id"))
+    )
+    met = left.join(right, ["node", "i", "j"]).filter(
+        apart & _could_overlap("left.", "right.") & _could_be_close("left.", "right.")
+    )
+    return met.select(
+        F.least("left.id", "right.id").alias("a"), F.greatest("left.id", "right.id").alias("b")
+    ).distinct()
 
 
 def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
@@ -161,10 +204,14 @@ def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: s
     sets = (
         sketches.filter("digest is not null and id is not null")
         .groupBy("digest")
-        .agg(F.min("id").alias("id"), F.first("size").alias("size"), F.first("first").alias("first"))
+        .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "bitmap", "first")])
+        .checkpoint()
     )
-    pairs = _candidates(_tree(sets)).checkpoint()
-    components = connected_components(_verified(texts, pairs))
+    tree = _small_nodes(sets).checkpoint().unionByName(_large_nodes(sets))
+    components = connected_components(_verified(texts, _neighbours(tree, sets).checkpoint()))
+    missing = _verified(texts, _across_components(tree, sets, components).checkpoint())
+    found = components.select(F.col("id").alias("a"), F.col("component").alias("b"))
+    components = connected_components(found.unionByName(missing))
     named = sets.select("digest", "id").join(components, "id", "left")
     named = named.select("digest", F.coalesce("component", "id").alias("found"))
     return sketches.select("id", "size", "digest").join(named, "digest", "left").select(

@@ -75,7 +75,8 @@ def test_exact_copies(docs, texts):
     assert sorted(r.doc_id for r in kept.collect()) == sorted(min(g) for g in groups.values())
 
 
-def test_near_copies(docs, texts):
+def near_copies(texts: dict[int, str | None]) -> dict[int, tuple[int, int]]:
+    """Set size and component of every text, by comparing all pairs."""
     sets = {}
     for i, text in texts.items():
         w = split(text)
@@ -86,8 +87,29 @@ def test_near_copies(docs, texts):
             if i < j and sets[i] and 100 * len(sets[i] & sets[j]) >= 80 * len(sets[i] | sets[j]):
                 low, high = sorted((component[i], component[j]))
                 component = {k: low if c == high else c for k, c in component.items()}
+    return {i: (len(sets[i]), component[i]) for i in sets}
+
+
+def test_near_copies(docs, texts):
+    got = {r.id: (r.n_shingles, r.component_id) for r in shared_ngrams.label_near_copies(docs).collect()}
+    assert got == near_copies(texts)
+
+
+@pytest.mark.parametrize("length", [64, 170])
+def test_near_copies_of_one_text_that_differ_from_each_other(spark, monkeypatch, length):
+    monkeypatch.setattr(shared_ngrams, "BLOCK", 16)
+    draw = random.Random(length)
+    original = [f"w{n}" for n in range(length)]
+    texts = {50: " ".join(original)}
+    for i in range(100):
+        changed = list(original)
+        for at in draw.sample(range(5, length - 5), draw.choice([1, length // 50, length // 40, length // 30])):
+            changed[at] = f"x{i}"
+        texts.setdefault(i, " ".join(changed))
+    docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
     got = {r.id: (r.n_shingles, r.component_id) for r in shared_ngrams.label_near_copies(docs).collect()}
-    assert got == {i: (len(sets[i]), component[i]) for i in sets}
+    assert got == near_copies(texts)
+    assert 1 < len({component for _, component in got.values()}) < len(texts)
 
 
 def test_encoding_matches_the_tokenizer_across_chunks(spark, texts, tokens):
