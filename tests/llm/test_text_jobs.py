@@ -176,6 +176,14 @@ def test_language_model_counts_and_adds_up(docs, texts):
     assert chances.sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
+def test_language_model_without_training_rows(docs):
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    for row in language_model.score_texts(texts, F.lit(False)).collect():
+        assert (row.n_known, row.train_tokens) == (0, 0)
+        assert row.base_score == pytest.approx(0, abs=1e-6)
+        assert row.score <= 0
+
+
 def test_search_equals_scoring_every_pair(docs, texts, monkeypatch):
     monkeypatch.setattr(search, "SHARD_BYTES", 1 << 16)
     monkeypatch.setattr(search, "BLOCK", 4)
