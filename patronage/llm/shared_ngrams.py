@@ -46,6 +46,7 @@ SMALL = 100
 PARTNERS = 7
 BLOCK = 1000
 BITMAP_WORDS = 8
+MARKS = 1 << 24
 _FACTOR = np.uint64(0xD6E8FEB86659FD93)
 
 
@@ -175,6 +176,17 @@ def _across_components(tree: DataFrame, sets: DataFrame, components: DataFrame)
     ).distinct()
 
 
+def _marked(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """The rows of ``texts`` whose id may be in ``wanted``, so that few others are shuffled.
+
+    Ids are marked in a bitmap of ``MARKS`` bits, 4 MB at most however many there are."""
+    mark = F.pmod(F.xxhash64("id"), F.lit(MARKS))
+    word, bit = F.shiftright(mark, 6).alias("word"), (mark % 64).cast("int")
+    marks = wanted.select(word, F.call_function("shiftleft", F.lit(1).cast("bigint"), bit).alias("bits"))
+    marks = marks.groupBy("word").agg(F.bit_or("bits").alias("bits"))
+    return texts.join(F.broadcast(marks), word == marks["word"]).filter(F.getbit("bits", bit) == 1).select("id", "text")
+
+
 def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     """The pairs whose complete sets reach the threshold."""
 
@@ -186,7 +198,7 @@ def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
 
     id_type = texts.schema["id"].dataType.simpleString()
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()
-    sets = texts.join(wanted, "id", "left_semi").mapInArrow(run, f"id {id_type}, grams array<bigint>")
+    sets = _marked(texts, wanted).join(wanted, "id", "left_semi").mapInArrow(run, f"id {id_type}, grams array<bigint>")
     left = sets.select(F.col("id").alias("a"), F.col("grams").alias("left"))
     right = sets.select(F.col("id").alias("b"), F.col("grams").alias("right"))
     both = pairs.join(left, "a").join(right, "b")
