@@ -176,6 +176,17 @@ def test_language_model_counts_and_adds_up(docs, texts):
     assert chances.sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
+def test_language_model_learns_from_every_word():
+    """One word in a hundred has a context of its own; each of these weights must change."""
+    kind = np.ones(1000, np.int64)
+    context = np.zeros((1000, 3), np.int64)
+    context[7::100] = np.arange(1, 11)[:, None]
+    weights = np.zeros((11, language_model.CLASSES), np.float32)
+    read = language_model.Sequence(kind, kind, kind, context)
+    language_model._improve(weights, np.zeros_like(weights), read)
+    assert (weights[:, 1] > 0).all()
+
+
 def test_language_model_without_training_rows(docs):
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     for row in language_model.score_texts(texts, F.lit(False)).collect():
