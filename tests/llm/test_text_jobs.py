@@ -11,6 +11,7 @@ import zlib
 from collections import Counter, defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
@@ -170,23 +171,39 @@ def test_language_model_counts_and_adds_up(docs, texts):
         assert got[i].base_score == pytest.approx(sum(math.log10(counts[w] + 0.5) - total for w in own))
         assert got[i].score < 0
     chances = language_model.class_probabilities(
-        np.random.default_rng(1).normal(size=(language_model.CONTEXTS, language_model.CLASSES)).astype(np.float32),
+        np.random.default_rng(1).normal(size=(1 << 15, language_model.CLASSES)).astype(np.float32),
         np.array([[1, 2, 3], [4, 4, 4]]),
     )
     assert chances.sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
+def test_language_model_keeps_every_context_apart():
+    words = " ".join(f"w{n}" for n in range(100_000))
+    read = language_model.read_sequence(pa.array([words]))
+    assert len(np.unique(read.context[:, 0])) == 100_001
+
+
 def test_language_model_learns_from_every_word():
     """One word in a hundred has a context of its own; each of these weights must change."""
     kind = np.ones(1000, np.int64)
     context = np.zeros((1000, 3), np.int64)
     context[7::100] = np.arange(1, 11)[:, None]
     weights = np.zeros((11, language_model.CLASSES), np.float32)
-    read = language_model.Sequence(kind, kind, kind, context)
-    language_model._improve(weights, np.zeros_like(weights), read)
+    language_model.improve(weights, np.ones_like(weights), context, kind)
     assert (weights[:, 1] > 0).all()
 
 
+def test_language_model_scores_do_not_depend_on_parts(docs, monkeypatch):
+    """Counts of all parts reach every part, whatever their number."""
+    texts = docs.select(F.col("doc_id").alias("id"), "text")
+    monkeypatch.setattr(language_model, "RATE", 0)
+    whole = {r.id: r for r in language_model.score_texts(texts, F.col("id") % 5 != 1).collect()}
+    monkeypatch.setattr(language_model, "TEXT_BYTES", 1 << 13)
+    for row in language_model.score_texts(texts, F.col("id") % 5 != 1).collect():
+        assert row.n_known == whole[row.id].n_known
+        assert (row.base_score, row.score) == pytest.approx((whole[row.id].base_score, whole[row.id].score), rel=1e-5)
+
+
 def test_language_model_without_training_rows(docs):
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     for row in language_model.score_texts(texts, F.lit(False)).collect():
