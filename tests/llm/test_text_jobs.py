@@ -177,6 +177,17 @@ def test_language_model_counts_and_adds_up(docs, texts):
     assert chances.sum(axis=1) == pytest.approx(1, abs=1e-5)
 
 
+def test_language_model_tells_words_of_one_class_apart_by_context(spark):
+    """Made-up texts: 'stone' follows 'red' and 'story' follows 'old', equally often."""
+    rows = [(i, "red stone" if i % 2 else "old story") for i in range(100)]
+    asked = [(100, "red stone"), (101, "red story"), (102, "old story"), (103, "old stone")]
+    texts = spark.createDataFrame([*rows, *asked], "id bigint, text string")
+    got = {r.id: r for r in language_model.score_texts(texts, F.col("id") < 100).collect()}
+    assert got[100].base_score == pytest.approx(got[101].base_score)
+    assert got[100].score > got[101].score + 0.5
+    assert got[102].score > got[103].score + 0.5
+
+
 def test_language_model_keeps_every_context_apart():
     words = " ".join(f"w{n}" for n in range(100_000))
     read = language_model.read_sequence(pa.array([words]))
@@ -204,6 +215,15 @@ def test_language_model_scores_do_not_depend_on_parts(docs, monkeypatch):
         assert (row.base_score, row.score) == pytest.approx((whole[row.id].base_score, whole[row.id].score), rel=1e-5)
 
 
+def test_language_model_chances_in_a_class_add_up():
+    draw = np.random.default_rng(2)
+    pairs = draw.integers(0, 9, (20, 3))
+    pairs[-1] = 0  # the share of unseen words
+    first = draw.random(20)
+    chances = language_model.chance_in_class(first / first.sum(), pairs, np.tile(pairs.sum(axis=0), (20, 1)))
+    assert chances.sum() == pytest.approx(1)
+
+
 def test_language_model_without_training_rows(docs):
     texts = docs.select(F.col("doc_id").alias("id"), "text")
     for row in language_model.score_texts(texts, F.lit(False)).collect():
