@@ -3,10 +3,12 @@
     python -m patronage <job> <tables_dir> [--output DIR]
 
 Jobs: loyalty_batch, delivery_batch, subscription_batch (write every result
-of an area), clean_order_items, clean_deliveries, loyalty_customer_summary, delivery_order_facts,
-runner_performance_summary (write one table), the streams
-customer_points_stream, daily_revenue_stream, order_volume_by_hour_stream,
-runner_deliveries_stream, clean_order_items_stream, current_plan_stream, and
+of an area), delivery_load (write the cleaned delivery tables and what could
+not be read), clean_order_items, clean_deliveries, loyalty_customer_summary,
+delivery_order_facts, runner_performance_summary, merge_customer_ids,
+subscription_payments (write one table), the streams customer_points_stream,
+daily_revenue_stream, order_volume_by_hour_stream, runner_deliveries_stream,
+order_status_stream, clean_order_items_stream, current_plan_stream, and
 current_plan_upsert.  Streams and upserts keep their state under the
 session's ``spark.checkpoint.dir``; each run processes the files that arrived
 since the last one.  The job's result (row counts or the current table) is
@@ -20,8 +22,9 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from patronage.plans import batch
+from patronage.plans import batch, billing, customer_value, delivery_load
 from patronage.streaming import jobs as streams
+from patronage.streaming import order_status
 
 WRITING_JOBS = {
     "clean_order_items": batch.write_clean_order_items,
@@ -32,6 +35,9 @@ WRITING_JOBS = {
     "loyalty_customer_summary": batch.write_loyalty_customer_summary,
     "delivery_order_facts": batch.write_delivery_order_facts,
     "runner_performance_summary": batch.write_runner_performance_summary,
+    "delivery_load": delivery_load.delivery_load,
+    "merge_customer_ids": customer_value.write_merged_customer_ids,
+    "subscription_payments": billing.write_subscription_payments,
 }
 
 STATE_JOBS = {
@@ -39,6 +45,7 @@ STATE_JOBS = {
     "daily_revenue_stream": streams.run_daily_revenue_stream,
     "order_volume_by_hour_stream": streams.run_order_volume_by_hour_stream,
     "runner_deliveries_stream": streams.run_runner_deliveries_stream,
+    "order_status_stream": order_status.run_order_status_stream,
     "clean_order_items_stream": streams.run_clean_order_items_stream,
     "current_plan_stream": streams.run_current_plan_stream,
     "current_plan_upsert": streams.run_current_plan_upsert,

@@ -17,14 +17,15 @@ from patronage.operators.histories import (
     time_to_event,
     transition_counts,
 )
-from patronage.operators.joins import broadcast_if_small
 from patronage.operators.lists import decode_lists, token_counts
+from patronage.operators.ordered_counts import counts_below
+from patronage.operators.pairs import pair_counts
 from patronage.operators.ranking import keep_max, modes, top_per_group
 from patronage.operators.spines import category_counts, date_spine, dense_counts, integer_spine
 
 __all__ = [
-    "broadcast_if_small",
     "category_counts",
+    "counts_below",
     "date_spine",
     "decode_lists",
     "dense_counts",
@@ -37,6 +38,7 @@ __all__ = [
     "nearest_event_times",
     "nearest_events",
     "next_distinct_time",
+    "pair_counts",
     "pairs_into_period",
     "snapshot_as_of",
     "snapshot_times",

@@ -177,18 +177,6 @@ def test_equal_width_histogram_edges(spark):
     assert got == [(1, "0-30", 2), (2, "30-60", 1), (12, "330-360", 1), (13, "360-390", 2)]
 
 
-def test_checked_broadcast_hints_only_small_tables(spark):
-    from patronage.operators import broadcast_if_small
-
-    small = spark.range(10)
-    large = spark.range(1000)
-    assert "broadcast" in broadcast_if_small(small, 100)._jdf.queryExecution().analyzed().toString().lower()
-    assert "broadcast" not in broadcast_if_small(large, 100)._jdf.queryExecution().analyzed().toString().lower()
-    facts = spark.range(5000).selectExpr("id % 1000 AS id")
-    joined = facts.join(broadcast_if_small(large, 100), "id")
-    assert joined.count() == 5000
-
-
 def test_workspace_requires_a_shared_folder(spark):
     from patronage.workspace import input_digest, job_dir
 
