@@ -105,12 +105,14 @@ def labelled_sample(
 ) -> DataFrame:
     """Labelled texts in an order that only their ids decide, about ``most`` at the most.
 
-    The ids' hashes choose the rows, so a larger table gives a thinner sample."""
+    The ids' hashes choose the rows, so a larger table gives a thinner sample. They are compared
+    in full: also a share of one in billions leaves some rows."""
     usable = labels.select(labels[id_column].alias("labelled_id"), *[labels[c] for c in columns])
     usable = usable.dropna()
     share = min(1.0, most / max(1, usable.count()))
     rank = F.xxhash64(F.lit("sample"), "labelled_id")
-    chosen = usable.filter(F.pmod(rank, F.lit(1_000_000)) < int(share * 1_000_000))
+    highest = min(int(share * 2**64), 2**64 - 1) - 2**63
+    chosen = usable.filter(rank <= highest)
     texts = docs.select(docs[id_column].alias("text_id"), docs["text"].alias("text"))
     # At most about `most` rows of a few numbers each, whatever the size of the tables.
     return texts.join(F.broadcast(chosen), F.col("text_id") == F.col("labelled_id")).select(
@@ -132,7 +134,10 @@ def fit(sample: DataFrame, train: Callable[[pa.Table], np.ndarray]) -> np.ndarra
 
 
 def score_column(
-    spark: SparkSession, text: Column, weights: np.ndarray, score: Callable[[pa.Array, np.ndarray], np.ndarray]
+    spark: SparkSession,
+    text: Column,
+    weights: np.ndarray,
+    score: Callable[[pa.Array, np.ndarray], np.ndarray],
 ) -> Column:
     """``score`` applied to whole batches of texts; the weights are of a fixed size."""
     shared = spark.sparkContext.broadcast(weights)

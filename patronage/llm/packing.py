@@ -30,7 +30,7 @@ from patronage.llm.tokens import parts
 
 SEQUENCE_TOKENS = 2048
 END = (0).to_bytes(4, "little")
-_KNOWN_WORDS = 1 << 19
+_KNOWN_WORDS = 1 << 17
 _RANK_BITS = 48
 
 
@@ -144,11 +144,12 @@ def cut_pieces(
                     for piece, (a, b) in enumerate(zip(starts, [*starts[1:], n], strict=True)):
                         rows.append((row, piece, a, b - a, zlib.crc32(ids[4 * a : 4 * b])))
                 at, *columns = map(pa.array, zip(*rows, strict=True))
+                columns[0] = columns[0].cast(pa.int32())
                 names = ["id", "piece", "start", "length", "ids_crc32"]
                 yield pa.RecordBatch.from_arrays([part["id"].take(at), *columns], names)
 
     id_type = texts.schema["id"].dataType.simpleString()
-    schema = f"id {id_type}, piece bigint, start bigint, length bigint, ids_crc32 bigint"
+    schema = f"id {id_type}, piece int, start bigint, length bigint, ids_crc32 bigint"
     return texts.mapInArrow(run, schema)
 
 

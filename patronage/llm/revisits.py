@@ -6,8 +6,9 @@ before it. The two must not contradict each other: where both name an entity tag
 modification date, the values have to agree. The resolved record takes the response's
 headers, updated by those that a not-modified answer may change.
 
-Captures of one URL can be very many. They are matched within periods of time, and each period
-learns the last response of the periods before it from one row per period.
+Captures of one URL can be very many. They are matched within short periods of time, and each
+period learns the last response of the periods before it from one row per period. So no task
+sorts more of a URL than one period of its captures, or one row for each of its periods.
 
 ``captures`` has the columns ``record_id``, ``url``, ``captured_at``, ``revisit`` (boolean) and
 ``headers`` (map of names to values). Defined results for odd input: revisits without a URL or
@@ -21,7 +22,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-PERIOD = "month"
+PERIOD = "minute"
 #: Headers that describe one connection or the stored content; a revisit can't change them.
 FIXED_HEADERS = (
     "connection",

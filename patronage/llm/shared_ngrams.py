@@ -20,7 +20,8 @@ second step takes time with the square of such a node, but no link is lost.
 
 Defined results for odd input: a text without words, or null, has no n-grams and is linked
 with nothing; one with fewer than ``N`` words has its whole sequence as one n-gram; equal
-sets are compared once; rows may repeat, and a null id is only a component of its own.
+sets are compared once; rows may repeat; a document without an id joins the component of equal texts
+that have one, links no others, and is else in none (null).
 """
 
 from __future__ import annotations

@@ -15,7 +15,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 
 BLOCK_BYTES = 1 << 20
-PART_BYTES = 1 << 22
+PART_BYTES = 1 << 20
 
 _SPACES = np.frombuffer(b" \t\n\v\f\r", dtype=np.uint8)
 _BYTES = np.arange(256)

@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from patronage.llm import linear
 from patronage.llm.tokens import WORDS_AND_MARKS, mix, parts, words
 
-#: The label columns in the order they are predicted; the last one decides. Poor text comes
-#: first, since what is normal there (symbols, shouting) is a sign of abuse elsewhere.
+#: The label columns in the order they are predicted. Poor text comes first, since what is
+#: normal there (symbols, shouting) is a sign of abuse elsewhere.
 CATEGORIES = ("quality", "toxic")
+#: Those that reject a text; quality only helps to predict them.
+TOXIC = ("toxic",)
 MOST_EXAMPLES = 12_000
 REJECTED = 0.5
 FOLDS = 2
@@ -40,30 +42,24 @@ def features(texts: pa.Array | pa.ChunkedArray, used: np.ndarray | None = None)
     return linear.Features.of(found.text, [found.hashes, *begun], found.n_texts, used)
 
 
-def _with_earlier(examples: list, earlier: np.ndarray) -> list:
-    """The examples with the probabilities of earlier categories as further features."""
-    if earlier.shape[1] == 0:
-        return examples
-    at = np.arange(linear.BUCKETS, linear.BUCKETS + earlier.shape[1], dtype=np.int32)
-    return [
-        (np.append(buckets, at), np.append(values, seen))
-        for (buckets, values), seen in zip(examples, earlier.astype(np.float32), strict=True)
-    ]
+def _with_places(examples: list, categories: int) -> list:
+    """The examples with one more feature per category, 0 until the category is predicted."""
+    at = np.arange(linear.BUCKETS, linear.BUCKETS + categories, dtype=np.int32)
+    none = np.zeros(categories, np.float32)
+    return [(np.append(buckets, at), np.append(values, none)) for buckets, values in examples]
 
 
 def _train(rows: pa.Table, categories: tuple[str, ...]) -> np.ndarray:
     size = linear.BUCKETS + len(categories)
-    plain = []
+    examples = []
     for part in parts(rows, rows["text"]):
         made = features(part["text"])
-        plain += made.examples(np.ones(len(made.bucket)))
+        examples += _with_places(made.examples(np.ones(len(made.bucket))), len(categories))
     fold = np.arange(rows.num_rows) % FOLDS
-    earlier = np.empty((rows.num_rows, 0))
     chain = []
     learn = partial(linear.follow_the_leader, rate=1.0, l1=4.0, size=size)
-    for category in categories:
+    for place, category in enumerate(categories):
         labels = (rows[category].to_numpy() > 0).astype(float)
-        examples = _with_earlier(plain, earlier)
         chain.append(learn(examples, labels))
         if category == categories[-1]:
             break
@@ -73,12 +69,13 @@ def _train(rows: pa.Table, categories: tuple[str, ...]) -> np.ndarray:
             weights = learn([examples[i] for i in inside], labels[inside])
             for i in np.flatnonzero(fold == out):
                 unseen[i] = linear.probability(weights[examples[i][0]] @ examples[i][1])
-        earlier = np.column_stack([earlier, unseen])
+        for (_, values), seen in zip(examples, unseen, strict=True):
+            values[place - len(categories)] = seen
     return np.stack(chain)
 
 
-def _score(texts: pa.Array, chain: np.ndarray) -> np.ndarray:
-    """The probability of the last category of the chain."""
+def _score(texts: pa.Array, chain: np.ndarray, decisive: list[int]) -> np.ndarray:
+    """The highest probability among the decisive categories."""
     made = features(texts, (chain[:, : linear.BUCKETS] != 0).any(axis=0))
     ones = np.ones(len(made.bucket))
     seen: list[np.ndarray] = []
@@ -87,7 +84,7 @@ def _score(texts: pa.Array, chain: np.ndarray) -> np.ndarray:
         for place, earlier in enumerate(seen):
             logits = logits + weights[linear.BUCKETS + place] * earlier
         seen.append(linear.probability(logits))
-    return seen[-1]
+    return np.max([seen[place] for place in decisive], axis=0)
 
 
 def fit(
@@ -107,9 +104,17 @@ def fit(
     return weights.reshape(len(categories), -1)
 
 
-def toxicity_score(spark: SparkSession, text: Column, chain: np.ndarray) -> Column:
-    """How likely a text is toxic, from 0 to 1."""
-    return linear.score_column(spark, text, chain, _score)
+def toxicity_score(
+    spark: SparkSession,
+    text: Column,
+    chain: np.ndarray,
+    categories: tuple[str, ...] = CATEGORIES,
+    toxic: tuple[str, ...] = TOXIC,
+) -> Column:
+    """How likely a text is toxic, from 0 to 1: its probability in the ``toxic`` category of the
+    chain, or the highest if there are several."""
+    decisive = [categories.index(category) for category in toxic]
+    return linear.score_column(spark, text, chain, partial(_score, decisive=decisive))
 
 
 def drop_toxic(

@@ -20,6 +20,7 @@ from patronage.llm import (
     byte_bpe,
     exact_copies,
     language_model,
+    linear,
     packing,
     quality,
     revisits,
@@ -327,3 +328,73 @@ def test_empty_tables(docs, tokens):
 def test_digest_is_of_the_whole_text(docs, texts):
     got = {r.id: r.digest for r in exact_copies.digests(docs).collect()}
     assert got == {i: hashlib.sha256((t or "").encode()).hexdigest() for i, t in texts.items()}
+
+
+@pytest.mark.parametrize("most", [50, 4, 1000])
+def test_labelled_sample_shrinks_with_its_share_but_is_never_empty(spark, most):
+    docs = spark.range(100_000).select(F.col("id").alias("doc_id"), F.lit("a").alias("text"))
+    labels = docs.select("doc_id", F.lit(1).alias("quality"))
+    found = linear.labelled_sample(docs, labels, ["quality"], most).count()
+    assert 0 < found < 3 * most
+    assert linear.labelled_sample(docs, labels, ["quality"], 100_000).count() == 100_000
+
+
+def test_follow_the_leader_equals_plain_updates():
+    """Each weight is kept at zero until its gradients pull harder than the penalty."""
+    draw = np.random.default_rng(4)
+    rate, l1, l2 = 0.7, 0.3, 1.0
+    examples = [(np.append(0, 1 + np.flatnonzero(draw.random(9) < 0.4)).astype(np.int32),) for _ in range(60)]
+    examples = [(at, draw.random(len(at)).astype(np.float32)) for (at,) in examples]
+    labels = draw.integers(0, 2, 60)
+    pull, square = defaultdict(float), defaultdict(float)
+
+    def weight(i: int) -> float:
+        if abs(pull[i]) <= l1:
+            return 0.0
+        return -(pull[i] - math.copysign(l1, pull[i])) / ((1 + math.sqrt(square[i])) / rate + l2)
+
+    for _ in range(2):
+        for (at, values), label in zip(examples, labels.tolist(), strict=True):
+            own = {i: (weight(i), float(v)) for i, v in zip(at.tolist(), values, strict=True)}
+            error = 1 / (1 + math.exp(-sum(w * v for w, v in own.values()))) - label
+            for i, (w, v) in own.items():
+                gradient = error * v
+                grown = math.sqrt(square[i] + gradient**2) - math.sqrt(square[i])
+                pull[i] += gradient - grown / rate * w
+                square[i] += gradient**2
+    found = linear.follow_the_leader(examples, labels, rate, l1, l2, passes=2, size=10)
+    assert found == pytest.approx([weight(i) for i in range(10)], rel=1e-4, abs=1e-6)
+
+
+def test_earlier_categories_reach_later_ones_out_of_fold():
+    """Made-up texts whose second category equals the first one, which their words tell."""
+    draw = random.Random(1)
+    kinds = draw.choices([0, 1], k=800)
+    words = [("bad" if kind else "good") + str(draw.randrange(9)) for kind in kinds]
+    rows = pa.table({"text": words, "first": kinds, "second": kinds})
+    chain = toxicity._train(rows, ("first", "second"))
+    assert chain.shape == (2, linear.BUCKETS + 2)
+    assert chain[0, linear.BUCKETS] == 0 and chain[1, linear.BUCKETS] > 0
+    assert (chain[:, linear.BUCKETS + 1] == 0).all()
+    either = toxicity._score(pa.array(["bad3", "good3"]), chain, [0, 1])
+    assert either[0] > 0.8 and either[1] < 0.5
+
+
+def test_pieces_hold_the_ids_of_the_tokenizer_library(spark, docs, texts, tokens):
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    want = {}
+    for i, text in texts.items():
+        ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 0]
+        starts = [0, *range(len(ids) % 128 or 128, len(ids), 128)]
+        for piece, (a, b) in enumerate(zip(starts, [*starts[1:], len(ids)], strict=True)):
+            want[i, piece] = (a, b - a, zlib.crc32(np.array(ids[a:b], "<u4").tobytes()))
+    pieces = packing.cut_pieces(docs, tokens, most=128)
+    assert dict(pieces.dtypes)["piece"] == "int"
+    assert {(r.id, r.piece): (r.start, r.length, r.ids_crc32) for r in pieces.collect()} == want
+
+
+def test_near_copies_without_an_id(spark):
+    rows = [(None, "a b c d e f"), (5, "a b c d e f"), (None, "g h i j k"), (None, None)]
+    docs = spark.createDataFrame(rows, "doc_id bigint, text string")
+    found = [(r.id, r.n_shingles, r.component_id) for r in shared_ngrams.label_near_copies(docs).collect()]
+    assert sorted(found, key=str) == sorted([(None, 2, 5), (5, 2, 5), (None, 1, None), (None, 0, None)], key=str)
