@@ -2,6 +2,12 @@
 
 Every stage reads what the one before it kept. ``run`` writes each stage's result and reads
 it again, so a failure repeats one stage at most, and the kept documents can be inspected.
+
+Defined results for odd input: a null text is treated as an empty one, and null and empty texts
+are copies of each other, so one of them stays at most. Of equal texts the document with the
+largest id stays, of near copies the one with the smallest. Rows that repeat both id and text
+share one verdict. Without labels no document is rejected. An empty table gives an empty result,
+and columns that the stages don't use pass through all but the last one.
 """
 
 from __future__ import annotations
