@@ -43,6 +43,7 @@ from patronage.functions.text import (
     parse_datetime_text,
     parse_distance_km,
     parse_duration_minutes,
+    replace_sentinels,
     token_id,
 )
 from patronage.operators.lists import decode_lists, token_counts
@@ -129,17 +130,12 @@ def clean_order_items(raw: DataFrame, fill_null_exclusions: bool = False) -> Dat
     ``extras``: those spellings and NULL become ''.  Other text is kept
     exactly.  Cleaning a cleaned table changes nothing.
     """
-    excl = F.col("exclusions")
-    extras = F.col("extras")
-    excl_missing = is_missing_text(excl)
-    if fill_null_exclusions:
-        excl_missing = excl.isNull() | excl_missing
     return raw.select(
         OID,
         CID,
         "pizza_id",
-        F.when(excl_missing, F.lit("")).otherwise(excl).alias("exclusions"),
-        F.when(extras.isNull() | is_missing_text(extras), F.lit("")).otherwise(extras).alias("extras"),
+        replace_sentinels("exclusions", include_null=fill_null_exclusions).alias("exclusions"),
+        replace_sentinels("extras", include_null=True).alias("extras"),
         "order_time",
     )
 

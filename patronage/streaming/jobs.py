@@ -17,8 +17,6 @@ provider on the session.
 
 from __future__ import annotations
 
-from collections.abc import Callable
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -41,22 +39,13 @@ def read_stream(spark: SparkSession, source_dir: str, table: str, file_glob: str
     )
 
 
-def run_into_table(
-    updates: DataFrame,
-    table: KeyedTable,
-    combine: Callable[[DataFrame, DataFrame], DataFrame],
-    checkpoint: str,
-) -> DataFrame:
+def run_into_table(updates: DataFrame, table: KeyedTable, checkpoint: str) -> DataFrame:
     """Run a streaming aggregation until the available input is processed,
     merging each micro-batch of updated keys into ``table``; return the table."""
-
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        table.merge(batch, batch_id, combine)
-
     query = (
         updates.writeStream.outputMode("update")
         .option("checkpointLocation", checkpoint)
-        .foreachBatch(apply)
+        .foreachBatch(lambda batch, batch_id: table.merge(batch, batch_id))
         .trigger(availableNow=True)
         .start()
     )
@@ -87,8 +76,8 @@ def customer_points_stream(
     updates = priced.groupBy("customer_id").agg(
         F.sum(F.col("price") * factor).cast("decimal(38,2)").alias("total_points")
     )
-    table = KeyedTable(spark, f"{work_dir}/table", "customer_id STRING, total_points DECIMAL(38,2)")
-    return run_into_table(updates, table, replace_by_key(["customer_id"]), f"{work_dir}/checkpoint")
+    table = KeyedTable(spark, f"{work_dir}/table", "customer_id STRING, total_points DECIMAL(38,2)", replace_by_key(["customer_id"]))
+    return run_into_table(updates, table, f"{work_dir}/checkpoint")
 
 
 def daily_revenue_stream(
@@ -102,9 +91,9 @@ def daily_revenue_stream(
         F.count(F.lit(1)).alias("items"), F.sum("price").cast("decimal(38,2)").alias("revenue")
     )
     table = KeyedTable(
-        spark, f"{work_dir}/table", "order_date DATE, items BIGINT, revenue DECIMAL(38,2)"
+        spark, f"{work_dir}/table", "order_date DATE, items BIGINT, revenue DECIMAL(38,2)", replace_by_key(["order_date"])
     )
-    return run_into_table(updates, table, replace_by_key(["order_date"]), f"{work_dir}/checkpoint")
+    return run_into_table(updates, table, f"{work_dir}/checkpoint")
 
 
 # --------------------------------------------------------------------------
@@ -123,8 +112,8 @@ def order_volume_by_hour_stream(
     updates = rows.groupBy(F.hour("order_time").cast("bigint").alias("hour")).agg(
         F.count(F.lit(1)).alias("items_ordered")
     )
-    table = KeyedTable(spark, f"{work_dir}/table", "hour BIGINT, items_ordered BIGINT")
-    counts = run_into_table(updates, table, replace_by_key(["hour"]), f"{work_dir}/checkpoint")
+    table = KeyedTable(spark, f"{work_dir}/table", "hour BIGINT, items_ordered BIGINT", replace_by_key(["hour"]))
+    counts = run_into_table(updates, table, f"{work_dir}/checkpoint")
     hours = integer_spine(spark, "hour", 0, 24)
     return (
         dense_counts(hours, F.broadcast(counts), "hour", ["items_ordered"])
@@ -145,8 +134,8 @@ def runner_deliveries_stream(
         .groupBy("runner_id")
         .agg(F.count(F.lit(1)).alias("orders_delivered"))
     )
-    table = KeyedTable(spark, f"{work_dir}/table", "runner_id BIGINT, orders_delivered BIGINT")
-    return run_into_table(updates, table, replace_by_key(["runner_id"]), f"{work_dir}/checkpoint")
+    table = KeyedTable(spark, f"{work_dir}/table", "runner_id BIGINT, orders_delivered BIGINT", replace_by_key(["runner_id"]))
+    return run_into_table(updates, table, f"{work_dir}/checkpoint")
 
 
 def clean_order_items_stream(
@@ -175,6 +164,10 @@ def clean_order_items_stream(
 CURRENT_PLAN_SCHEMA = "customer_id BIGINT, plan_id BIGINT, plan_name STRING, start_date DATE"
 
 
+def _current_plans(spark: SparkSession, path: str) -> KeyedTable:
+    return KeyedTable(spark, path, CURRENT_PLAN_SCHEMA, merge_current_plans)
+
+
 def current_plan_stream(
     spark: SparkSession, source_dir: str, plans: DataFrame, work_dir: str, file_glob: str | None = None
 ) -> DataFrame:
@@ -193,8 +186,8 @@ def current_plan_stream(
         F.col("s.plan_name").alias("plan_name"),
         F.col("s.start_date").alias("start_date"),
     )
-    table = KeyedTable(spark, f"{work_dir}/table", CURRENT_PLAN_SCHEMA)
-    return run_into_table(updates, table, merge_current_plans, f"{work_dir}/checkpoint")
+    table = _current_plans(spark, f"{work_dir}/table")
+    return run_into_table(updates, table, f"{work_dir}/checkpoint")
 
 
 def upsert_current_plans(
@@ -206,13 +199,12 @@ def upsert_current_plans(
     order-insensitive.  Returns whether the batch was applied."""
     from patronage.plans.subscriptions import current_plans
 
-    table = KeyedTable(spark, table_path, CURRENT_PLAN_SCHEMA)
-    return table.merge(current_plans(batch, plans), batch_id, merge_current_plans)
+    return _current_plans(spark, table_path).merge(current_plans(batch, plans), batch_id)
 
 
 def current_plan_table(spark: SparkSession, table_path: str) -> DataFrame:
     """The current-plan table at ``table_path``."""
-    return KeyedTable(spark, table_path, CURRENT_PLAN_SCHEMA).read()
+    return _current_plans(spark, table_path).read()
 
 
 # --------------------------------------------------------------------------
@@ -300,7 +292,7 @@ def run_current_plan_upsert(spark: SparkSession, tables_dir: str) -> DataFrame:
     input and return the table.  Every run is a new load with the next batch number;
     rows merged before change nothing."""
     path = f"{job_dir(spark, 'current_plan_upsert', tables_dir)}/table"
-    latest = KeyedTable(spark, path, CURRENT_PLAN_SCHEMA).latest_version()
+    latest = _current_plans(spark, path).latest_version()
     upsert_current_plans(
         spark,
         path,

@@ -1,90 +1,87 @@
-"""A keyed Parquet table replaced one committed version at a time.
-
-Without a table format that supports MERGE, an upsert is written as a new
-version of the whole table: ``<path>/data/version=N`` holds the rows and
-``<path>/commits/version=N`` marks it complete.  Readers take the highest
-committed version, so a job that stops halfway leaves the previous version
-in force, and the retry overwrites its own partial output.  Versions are
-numbered by batch id: a batch whose id is already committed is skipped,
-which makes each batch apply exactly once across restarts.
-
-Every version rewrites the table, so the cost of a merge follows the table
-size; that suits tables keyed by customer or runner that are merged in
-periodic batches.  Old versions stay in place as history; retention is left
-to the folder's owner.
+"""A keyed Parquet table that merges batches of rows, each exactly once.
+
+Without a table format that supports MERGE, a batch is written as it is: ``<path>/data/version=N``
+holds its rows and ``<path>/commits/version=N`` marks it complete. So a merge costs what the
+batch costs. Readers fold the batches since the last whole version into it; every ``FOLDED``
+versions, a merge writes the whole table instead, which bounds what a reader has to fold.
+
+Only committed versions count: a job that stops halfway leaves the table as it was, and the
+retry overwrites its own partial output. Versions are numbered by batch id. A batch whose id is
+committed already is skipped, which makes each batch apply exactly once across restarts. Old
+versions stay in place as history; retention is left to the folder's owner.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import reduce
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+FOLDED = 8
 
-class KeyedTable:
-    """A table at ``path`` with the given ``schema``, replaced by versions."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: StructType | str):
+class KeyedTable:
+    """A table at ``path`` with the given ``schema``. ``combine`` merges a batch into the rows
+    before it; merging batch after batch must give the table."""
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType | str,
+        combine: Callable[[DataFrame, DataFrame], DataFrame],
+    ):
         self.spark = spark
         self.path = path.rstrip("/")
         self.schema = schema if isinstance(schema, StructType) else StructType.fromDDL(schema)
+        self.combine = combine
 
-    @property
-    def _commits(self) -> str:
-        return f"{self.path}/commits"
-
-    def _data(self, version: int) -> str:
-        return f"{self.path}/data/version={version}"
-
-    def latest_version(self) -> int | None:
-        """The highest committed version, or None for a new table."""
+    def _commits(self) -> dict[int, bool]:
+        """The committed versions in order, each with whether it holds the whole table."""
         try:
-            commits = self.spark.read.schema("committed BOOLEAN, version BIGINT").json(self._commits)
+            commits = self.spark.read.schema("whole BOOLEAN, version BIGINT").json(f"{self.path}/commits")
         except AnalysisException as error:
             if error.getCondition() != "PATH_NOT_FOUND":
                 raise
-            return None
-        row = commits.agg(F.max("version").alias("v")).first()
-        return None if row is None or row["v"] is None else int(row["v"])
+            return {}
+        return {row["version"]: row["whole"] for row in commits.orderBy("version").collect()}
 
-    def _rows(self, version: int | None) -> DataFrame:
-        if version is None:
-            return self.spark.createDataFrame([], self.schema)
-        return self.spark.read.schema(self.schema).parquet(self._data(version))
+    def latest_version(self) -> int | None:
+        """The highest committed version, or None for a new table."""
+        return max(self._commits(), default=None)
+
+    def _pending(self, commits: dict[int, bool]) -> list[int]:
+        """The last whole version and the batches after it."""
+        start = max((version for version, whole in commits.items() if whole), default=None)
+        return [version for version in commits if start is None or version >= start]
+
+    def _rows(self, commits: dict[int, bool]) -> DataFrame:
+        data = [
+            self.spark.read.schema(self.schema).parquet(f"{self.path}/data/version={version}")
+            for version in self._pending(commits)
+        ]
+        return reduce(self.combine, data) if data else self.spark.createDataFrame([], self.schema)
 
     def read(self) -> DataFrame:
-        """The rows of the latest committed version (empty for a new table)."""
-        return self._rows(self.latest_version())
-
-    def _write(self, rows: DataFrame, version: int) -> None:
-        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(self._data(version))
-        marker = self.spark.createDataFrame([(True,)], "committed BOOLEAN")
-        marker.write.mode("overwrite").json(f"{self._commits}/version={version}")
-
-    def commit(self, rows: DataFrame, version: int) -> bool:
-        """Write ``rows`` as ``version`` and mark it committed.
-
-        Returns False, writing nothing, when ``version`` is not newer than the
-        latest committed version (the batch was applied before).
-        """
-        latest = self.latest_version()
-        if latest is not None and version <= latest:
-            return False
-        self._write(rows, version)
-        return True
+        """The rows after the latest committed version (none for a new table)."""
+        return self._rows(self._commits())
+
+    def merge(self, batch: DataFrame, version: int) -> bool:
+        """Merge ``batch``, which has one row per key, as ``version``.
 
-    def merge(
-        self, batch: DataFrame, version: int, combine: Callable[[DataFrame, DataFrame], DataFrame]
-    ) -> bool:
-        """Commit ``combine(current rows, batch)`` as ``version`` unless that
-        version is already committed."""
-        latest = self.latest_version()
-        if latest is not None and version <= latest:
+        Returns False, writing nothing, unless ``version`` is newer than all committed ones."""
+        commits = self._commits()
+        if version <= max(commits, default=version - 1):
             return False
-        self._write(combine(self._rows(latest), batch), version)
+        whole = not commits or len(self._pending(commits)) > FOLDED
+        rows = self.combine(self._rows(commits), batch) if whole and commits else batch
+        rows.select(*self.schema.fieldNames()).write.mode("overwrite").parquet(f"{self.path}/data/version={version}")
+        marker = self.spark.createDataFrame([(whole,)], "whole BOOLEAN")
+        marker.write.mode("overwrite").json(f"{self.path}/commits/version={version}")
         return True
 
 

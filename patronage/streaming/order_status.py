@@ -63,8 +63,8 @@ def order_status_stream(
         read_stream(spark, orders_dir, "customer_orders", orders_glob),
         read_stream(spark, deliveries_dir, "runner_orders", deliveries_glob),
     )
-    table = KeyedTable(spark, f"{work_dir}/table", STATUS_SCHEMA)
-    return run_into_table(updates, table, replace_by_key([OID]), f"{work_dir}/checkpoint")
+    table = KeyedTable(spark, f"{work_dir}/table", STATUS_SCHEMA, replace_by_key([OID]))
+    return run_into_table(updates, table, f"{work_dir}/checkpoint")
 
 
 def run_order_status_stream(spark: SparkSession, tables_dir: str) -> DataFrame:

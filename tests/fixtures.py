@@ -34,7 +34,7 @@ ROWS = {
         (1, 10, 1, "", "", ts("2021-01-04 18:00:50")),
         (2, 10, 1, "3", "null", ts("2021-01-05 12:00:00")),
         (2, 10, 1, "3", "null", ts("2021-01-05 12:00:00")),
-        (3, 20, 2, "3, 1", "4, 5", ts("2021-01-05 18:30:00")),
+        (3, 20, 2, "2, 1", "4, 3", ts("2021-01-05 18:30:00")),
         (3, 20, 1, None, None, ts("2021-01-05 18:30:00")),
         (4, 20, 2, "null", "1, 4, 2", ts("2021-01-10 23:55:00")),
         (5, 30, 2, "null", "1", ts("2021-01-10 23:58:00")),

@@ -85,7 +85,7 @@ def test_cleaning_is_idempotent(spark, odd):
 
 def test_cleaned_lists_and_measures(small):
     lists = [(r[3], r[4]) for r in small["items"].collect()]
-    assert lists == [("", ""), ("3", ""), ("3", ""), ("3, 1", "4, 5"), (None, ""), ("", "1, 4, 2"), ("", "1")]
+    assert lists == [("", ""), ("3", ""), ("3", ""), ("2, 1", "4, 3"), (None, ""), ("", "1, 4, 2"), ("", "1")]
     filled = delivery.clean_order_items(small["raw"], fill_null_exclusions=True)
     assert filled.where(F.col("exclusions").isNull()).count() == 0
     measures = [(float(r[3]), r[4], r[5]) for r in small["runs"].collect()]
@@ -179,7 +179,7 @@ def test_toppings_and_labels(small):
             "Meatlovers",
             "Meatlovers - Exclude Cheese",
             "Meatlovers - Exclude Cheese",
-            "Vegetarian - Exclude Cheese, Bacon - Extra Mushroom, Peppers",
+            "Vegetarian - Exclude Beef, Bacon - Extra Mushroom, Cheese",
             None,
             "Vegetarian - Extra Bacon, Beef",
             "Vegetarian - Extra Bacon",

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from patronage.plans import delivery, loyalty, subscriptions
 from patronage.sources import read_table
-from patronage.streaming import jobs
+from patronage.streaming import jobs, keyed_table
 from patronage.streaming.keyed_table import KeyedTable, replace_by_key
 
 
@@ -108,26 +108,37 @@ def test_current_plan_stream_and_upserts(spark, sf001, scratch):
 
 
 def test_keyed_table_applies_each_version_once(spark, scratch):
-    table = KeyedTable(spark, f"{scratch}/t", "k BIGINT, v BIGINT")
-    combine = replace_by_key(["k"])
+    table = KeyedTable(spark, f"{scratch}/t", "k BIGINT, v BIGINT", replace_by_key(["k"]))
     first = spark.createDataFrame([(1, 10), (2, 20)], "k BIGINT, v BIGINT")
     second = spark.createDataFrame([(2, 21), (3, 30)], "k BIGINT, v BIGINT")
-    assert table.merge(first, 0, combine)
-    assert table.merge(second, 1, combine)
-    assert not table.merge(second, 1, combine)
-    assert not table.merge(first, 0, combine)
+    assert table.merge(first, 0)
+    assert table.merge(second, 1)
+    assert not table.merge(second, 1)
+    assert not table.merge(first, 0)
     assert rows(table.read()) == [(1, 10), (2, 21), (3, 30)]
     assert table.latest_version() == 1
 
 
 def test_keyed_table_recovers_from_an_uncommitted_write(spark, scratch):
-    table = KeyedTable(spark, f"{scratch}/t", "k BIGINT, v BIGINT")
-    combine = replace_by_key(["k"])
-    assert table.merge(spark.createDataFrame([(1, 10)], "k BIGINT, v BIGINT"), 0, combine)
+    table = KeyedTable(spark, f"{scratch}/t", "k BIGINT, v BIGINT", replace_by_key(["k"]))
+    assert table.merge(spark.createDataFrame([(1, 10)], "k BIGINT, v BIGINT"), 0)
     # A run that stopped after writing version 1's rows but before marking it committed.
     partial = spark.createDataFrame([(1, 999), (5, 999)], "k BIGINT, v BIGINT")
     partial.write.mode("overwrite").parquet(f"{scratch}/t/data/version=1")
     assert table.latest_version() == 0
     assert rows(table.read()) == [(1, 10)]
-    assert table.merge(spark.createDataFrame([(2, 20)], "k BIGINT, v BIGINT"), 1, combine)
+    assert table.merge(spark.createDataFrame([(2, 20)], "k BIGINT, v BIGINT"), 1)
     assert rows(table.read()) == [(1, 10), (2, 20)]
+
+
+def test_keyed_table_folds_its_batches_now_and_then(spark, scratch, monkeypatch):
+    monkeypatch.setattr(keyed_table, "FOLDED", 2)
+    table = KeyedTable(spark, f"{scratch}/t", "k BIGINT, v BIGINT", replace_by_key(["k"]))
+    want = {}
+    for version in range(7):
+        batch = {version % 3: version, 10 + version: version}
+        want |= batch
+        assert table.merge(spark.createDataFrame(list(batch.items()), "k BIGINT, v BIGINT"), version)
+        assert rows(table.read()) == sorted(want.items(), key=lambda row: tuple(map(str, row)))
+    sizes = [spark.read.parquet(f"{scratch}/t/data/version={version}").count() for version in range(7)]
+    assert sizes == [2, 2, 2, 7, 2, 2, 10]
