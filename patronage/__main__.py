@@ -6,7 +6,7 @@ Jobs: loyalty_batch, delivery_batch, subscription_batch (write every result
 of an area), delivery_load (write the cleaned delivery tables and what could
 not be read), clean_order_items, clean_deliveries, loyalty_customer_summary,
 delivery_order_facts, runner_performance_summary, merge_customer_ids,
-subscription_payments (write one table), the streams customer_points_stream,
+subscription_payments, order_profit (write one table), the streams customer_points_stream,
 daily_revenue_stream, order_volume_by_hour_stream, runner_deliveries_stream,
 order_status_stream, clean_order_items_stream, current_plan_stream, and
 current_plan_upsert.  Streams and upserts keep their state under the
@@ -22,7 +22,7 @@ import sys
 
 from pyspark.sql import SparkSession
 
-from patronage.plans import batch, billing, customer_value, delivery_load
+from patronage.plans import batch, billing, customer_value, delivery_accounts, delivery_load
 from patronage.streaming import jobs as streams
 from patronage.streaming import order_status
 
@@ -38,6 +38,7 @@ WRITING_JOBS = {
     "delivery_load": delivery_load.delivery_load,
     "merge_customer_ids": customer_value.write_merged_customer_ids,
     "subscription_payments": billing.write_subscription_payments,
+    "order_profit": delivery_accounts.write_order_profit,
 }
 
 STATE_JOBS = {
