@@ -58,7 +58,7 @@ def piece_bytes(pieces: sentencepiece.SentencePieceProcessor) -> list[bytes]:
 
 @dataclass
 class Tokenizers:
-    """A byte-level BPE vocabulary and a piece model; both can be sent to tasks."""
+    """A byte-level BPE vocabulary and a piece model."""
 
     tokens: list[bytes]
     model: bytes
@@ -132,7 +132,8 @@ def align(left: pa.ListArray, right: pa.ListArray, a: Side, b: Side) -> tuple[pa
 
 def _aligned(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
     """Per row its numbers of tokens, groups and links, and its distinct pairs."""
-    shared = texts.sparkSession.sparkContext.broadcast(tokenizers)  # as large as the vocabularies
+    # As large as the vocabularies; plain values, which tasks read without this package.
+    shared = texts.sparkSession.sparkContext.broadcast((tokenizers.tokens, tokenizers.model))
 
     def one_part(texts: pa.Array, encoder, pieces, a: Side, b: Side) -> dict:
         texts = pc.fill_null(texts, "")
@@ -165,11 +166,11 @@ def _aligned(texts: DataFrame, tokenizers: Tokenizers) -> DataFrame:
         return columns
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder, pieces = encoder_of(shared.value.tokens), shared.value.pieces
-        a, b = Side(shared.value.tokens), Side(piece_bytes(pieces))
+        own = Tokenizers(*shared.value)
+        encoder, a, b = encoder_of(own.tokens), Side(own.tokens), Side(piece_bytes(own.pieces))
         for batch in batches:
             for part in parts(batch, batch["text"]):
-                columns = {"row": part["row"], "id": part["id"]} | one_part(part["text"], encoder, pieces, a, b)
+                columns = {"row": part["row"], "id": part["id"]} | one_part(part["text"], encoder, own.pieces, a, b)
                 yield pa.RecordBatch.from_pydict(columns)
 
     id_type = texts.schema["id"].dataType.simpleString()
