@@ -1,11 +1,10 @@
 """Near duplicates: documents whose sets of word n-grams have a high Jaccard similarity.
 
-The distinct sets are stored in a prefix tree that is spread over the cluster. All n-grams
-have one global order. Two similar sets agree on most of the first n-grams in that order, so
-they share short paths in the tree; the rows of a node are the sets that run through it. Sets
-that meet in a node are compared only if the n-grams before and after it could still make up
-the overlap that the threshold needs; whole branches of sets that are too short or too far
-off fall away there. What is left is counted exactly on the complete sets.
+All n-grams have one global order. Two similar sets agree on most of the first n-grams in that
+order, so they share short paths of it. These paths are the nodes of a prefix tree, and serve as
+join keys: the rows of a node are the sets that run through it. Sets that meet in a node are
+compared only if the n-grams before and after it could still make up the overlap that the
+threshold needs. What is left is counted exactly on the complete sets.
 
 Small sets are ordered from their rarest n-gram on, and enter the tree with as many single
 n-grams as two similar sets can't both miss. Larger ones are ordered by hash and enter with
