@@ -9,7 +9,8 @@ threshold needs. What is left is counted exactly on the complete sets.
 Small sets are ordered from their rarest n-gram on, and enter the tree with as many single
 n-grams as two similar sets can't both miss. Larger ones are ordered by hash and enter with
 paths of ``DEPTH`` n-grams among their first ``FIRST``; at the threshold, two of them miss
-each other with a chance of about one in a million.
+each other with a chance of about one in a million. Where even that is too much, ``exact``
+treats every set as a small one: nothing is missed, for more rows to shuffle.
 
 A large family of near copies fills a node with many sets. Each set first meets its next
 ``PARTNERS`` sets there, which joins most of the family. Then the nodes that still hold
@@ -76,16 +77,16 @@ def _bitmap(grams: np.ndarray) -> np.ndarray:
     return np.packbits(odd.astype(np.uint8)).view(np.int64)
 
 
-def _sketches(texts: DataFrame) -> DataFrame:
+def _sketches(texts: DataFrame, exact: bool) -> DataFrame:
     """Per document the size of its set, a digest and a bitmap of it, and its first n-grams by
-    hash; all of them if the set is small."""
+    hash; all of them if the set is small or the search is to be ``exact``."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for part in parts(batch, batch["text"]):
                 sets = list(ngram_sets(part["text"]))
                 digests = [hashlib.blake2b(s.tobytes(), digest_size=16).digest() if len(s) else None for s in sets]
-                first = [s[: FIRST if len(s) > SMALL else SMALL].view(np.int64) for s in sets]
+                first = [(s if exact or len(s) <= SMALL else s[:FIRST]).view(np.int64) for s in sets]
                 columns = [
                     pa.array([len(s) for s in sets], pa.int64()),
                     pa.array(digests, pa.binary()),
@@ -100,7 +101,7 @@ def _sketches(texts: DataFrame) -> DataFrame:
 
 def _small_nodes(sets: DataFrame) -> DataFrame:
     """The nodes of small sets: single n-grams, the rarest of each set."""
-    grams = sets.filter(F.col("size") <= SMALL).select("id", "size", F.explode("first").alias("node"))
+    grams = sets.select("id", "size", F.explode("first").alias("node"))
     ordered = (
         grams.join(grams.groupBy("node").agg(F.count("*").alias("n")), "node")
         .groupBy("id", "size")
@@ -206,20 +207,27 @@ def _verified(texts: DataFrame, pairs: DataFrame) -> DataFrame:
     return both.filter((100 + PERCENT) * common >= PERCENT * (F.size("left") + F.size("right"))).select("a", "b")
 
 
-def label_near_copies(docs: DataFrame, id_column: str = "doc_id", text_column: str = "text") -> DataFrame:
+def label_near_copies(
+    docs: DataFrame, id_column: str = "doc_id", text_column: str = "text", exact: bool = False
+) -> DataFrame:
     """One row per document: ``id``, ``n_shingles`` and ``component_id``, the smallest id
-    that it is linked with, directly or through others."""
+    that it is linked with, directly or through others.
+
+    ``exact`` also finds the one link in about a million that large sets may lose else."""
     texts = docs.select(
         docs[id_column].alias("id"), F.coalesce(docs[text_column].cast("string"), F.lit("")).alias("text")
     )
-    sketches = _sketches(texts).checkpoint()
+    sketches = _sketches(texts, exact).checkpoint()
     sets = (
         sketches.filter("digest is not null and id is not null")
         .groupBy("digest")
         .agg(F.min("id").alias("id"), *[F.first(c).alias(c) for c in ("size", "bitmap", "first")])
         .checkpoint()
     )
-    tree = _small_nodes(sets).checkpoint().unionByName(_large_nodes(sets))
+    if exact:
+        tree = _small_nodes(sets).checkpoint()
+    else:
+        tree = _small_nodes(sets.filter(F.col("size") <= SMALL)).checkpoint().unionByName(_large_nodes(sets))
     components = connected_components(_verified(texts, _neighbours(tree, sets).checkpoint()))
     missing = _verified(texts, _across_components(tree, sets, components).checkpoint())
     found = components.select(F.col("id").alias("a"), F.col("component").alias("b"))

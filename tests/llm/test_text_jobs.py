@@ -97,9 +97,11 @@ def test_near_copies(docs, texts):
     assert got == near_copies(texts)
 
 
-@pytest.mark.parametrize("length", [64, 170])
-def test_near_copies_of_one_text_that_differ_from_each_other(spark, monkeypatch, length):
+@pytest.mark.parametrize(("length", "exact"), [(64, False), (170, False), (170, True)])
+def test_near_copies_of_one_text_that_differ_from_each_other(spark, monkeypatch, length, exact):
     monkeypatch.setattr(shared_ngrams, "BLOCK", 16)
+    if exact:  # which must then not depend on the paths of large sets
+        monkeypatch.setattr(shared_ngrams, "FIRST", shared_ngrams.DEPTH)
     draw = random.Random(length)
     original = [f"w{n}" for n in range(length)]
     texts = {50: " ".join(original)}
@@ -109,7 +111,8 @@ def test_near_copies_of_one_text_that_differ_from_each_other(spark, monkeypatch,
             changed[at] = f"x{i}"
         texts.setdefault(i, " ".join(changed))
     docs = spark.createDataFrame(list(texts.items()), "doc_id bigint, text string")
-    got = {r.id: (r.n_shingles, r.component_id) for r in shared_ngrams.label_near_copies(docs).collect()}
+    found = shared_ngrams.label_near_copies(docs, exact=exact).collect()
+    got = {r.id: (r.n_shingles, r.component_id) for r in found}
     assert got == near_copies(texts)
     assert 1 < len({component for _, component in got.values()}) < len(texts)
 
