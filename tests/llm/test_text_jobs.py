@@ -196,6 +196,14 @@ def test_language_model_keeps_every_context_apart():
     words = " ".join(f"w{n}" for n in range(100_000))
     read = language_model.read_sequence(pa.array([words]))
     assert len(np.unique(read.context[:, 0])) == 100_001
+    part = language_model.read_part(pa.table({"text": [words], "trains": [True]}), language_model.place_bits(100_000))
+    assert (part.row >= 0).sum() > 0.999 * 300_000
+
+
+def test_language_model_has_more_places_for_more_words():
+    few, many, most = (language_model.place_bits(tokens) for tokens in (0, 10**9, 10**30))
+    assert (few, most) == (language_model.LEAST_PLACE_BITS, 64)
+    assert 2**many > language_model.PLACES * 10**9
 
 
 def test_language_model_learns_from_every_word():
