@@ -247,6 +247,7 @@ def test_language_model_without_training_rows(docs):
 def test_search_equals_scoring_every_pair(docs, texts, monkeypatch):
     monkeypatch.setattr(search, "SHARD_BYTES", 1 << 16)
     monkeypatch.setattr(search, "BLOCK", 4)
+    monkeypatch.setattr(search, "QUERY_WORDS", 500)
     table = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
     got = defaultdict(list)
     for r in search.search(table, table.filter("id % 10 = 0"), best=5).collect():
