@@ -4,8 +4,8 @@ Models are trained with follow-the-regularised-leader updates, one text at a tim
 leaves most weights at exactly zero. Scoring looks at the few features whose weight is not
 zero and sums them per text.
 
-A model is fitted on a bounded sample of labelled rows, so it is trained in one task; the
-texts to score stay where they are.
+A model is fitted on a sample of labelled rows that is bounded in rows and in bytes, so it is
+trained in one task; the texts to score stay where they are.
 """
 
 from __future__ import annotations
@@ -15,6 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,6 +23,7 @@ from patronage.llm.tokens import parts
 
 BUCKETS = 1 << 20
 BIAS = 0
+SAMPLE_BYTES = 64 << 20
 
 
 def buckets_of(hashes: np.ndarray) -> np.ndarray:
@@ -120,11 +122,27 @@ def labelled_sample(
     )
 
 
-def fit(sample: DataFrame, train: Callable[[pa.Table], np.ndarray]) -> np.ndarray | None:
-    """Run ``train`` on the whole bounded sample in one task; None without any row."""
+def those_that_fit(batches: Iterator[pa.RecordBatch], most_bytes: int) -> Iterator[pa.RecordBatch]:
+    """The rows, whole and in order, whose texts take ``most_bytes`` together; a text for which
+    too little is left is passed over."""
+    left = most_bytes
+    for batch in batches:
+        kept = []
+        for row, size in enumerate(pc.fill_null(pc.binary_length(batch["text"]), 0).to_pylist()):
+            if size <= left:
+                kept.append(row)
+                left -= size
+        if kept:
+            yield batch.take(pa.array(kept))
+
+
+def fit(
+    sample: DataFrame, train: Callable[[pa.Table], np.ndarray], most_bytes: int = SAMPLE_BYTES
+) -> np.ndarray | None:
+    """Run ``train`` on the sample, or what ``most_bytes`` hold of it, in one task; None without any row."""
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        if rows := [batch for batch in batches if batch.num_rows]:
+        if rows := list(those_that_fit(batches, most_bytes)):
             weights = train(pa.Table.from_batches(rows)).astype("<f4")
             yield pa.RecordBatch.from_pydict({"weights": [weights.tobytes()]})
 

@@ -351,6 +351,16 @@ def test_labelled_sample_shrinks_with_its_share_but_is_never_empty(spark, most):
     assert linear.labelled_sample(docs, labels, ["quality"], 100_000).count() == 100_000
 
 
+def test_sample_passes_over_texts_that_do_not_fit():
+    batches = [
+        pa.RecordBatch.from_pydict({"text": pa.array(texts, pa.string()), "n": numbers})
+        for texts, numbers in ((["x" * 50, None, "abc"], [1, 2, 3]), (["é" * 3, "ab"], [4, 5]), (["abcd"], [6]))
+    ]
+    kept = [n for batch in linear.those_that_fit(iter(batches), 10) for n in batch["n"].to_pylist()]
+    assert kept == [2, 3, 4]
+    assert sum(batch.num_rows for batch in linear.those_that_fit(iter(batches), 1000)) == 6
+
+
 def test_follow_the_leader_equals_plain_updates():
     """Each weight is kept at zero until its gradients pull harder than the penalty."""
     draw = np.random.default_rng(4)
