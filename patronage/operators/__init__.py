@@ -7,6 +7,7 @@ from patronage.operators.asof import (
     snapshot_as_of,
     snapshot_times,
 )
+from patronage.operators.dealing import dealt
 from patronage.operators.histories import (
     earlier_count,
     equal_width_histogram,
@@ -27,6 +28,7 @@ __all__ = [
     "category_counts",
     "counts_below",
     "date_spine",
+    "dealt",
     "decode_lists",
     "dense_counts",
     "earlier_count",

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from patronage.functions.calendar import as_date
+from patronage.operators.dealing import dealt
 from patronage.operators.histories import N, next_distinct_time, state_grain
 from patronage.plans.batch import write_table
 from patronage.plans.subscriptions import BASIC_MONTHLY, CID, DATE, PLAN, PRO_ANNUAL, PRO_MONTHLY
@@ -38,7 +39,7 @@ def recurring_revenue_movements(subs: DataFrame, monthly_value: Mapping[int, Dec
     A customer is worth the plans it holds at the month end. Only months in which a customer
     starts a plan can change that, so the work follows the plan changes, not customers times
     months. Customers who come back count as won."""
-    grain = state_grain(subs, CID, DATE, PLAN).drop(N)
+    grain = dealt(state_grain(subs, CID, DATE, PLAN), subs.count(), CID).drop(N)
     value = F.coalesce(_by_plan(monthly_value, "decimal(12,2)"), F.lit(0))
     held = grain.groupBy(CID, DATE).agg(F.sum(value).alias("value"))
     held = held.groupBy(CID, F.last_day(DATE).alias("month_end")).agg(F.max_by("value", DATE).alias("value"))
@@ -97,7 +98,7 @@ def subscription_payments(
     A plan is charged when it starts and then after every period, as long as the customer
     starts no other plan. Charges keep the start's day of the month, or take the month's last
     day where it is missing."""
-    grain = state_grain(subs, CID, DATE, PLAN).drop(N)
+    grain = dealt(state_grain(subs, CID, DATE, PLAN), subs.count(), CID).drop(N)
     end = grain.agg(F.last_day(F.max(DATE))).scalar() if through is None else F.lit(as_date(through))
     amount = _by_plan({plan: price for plan, (price, _) in prices.items()}, "decimal(12,2)")
     months = _by_plan({plan: period for plan, (_, period) in prices.items()}, "int")

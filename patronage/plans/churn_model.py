@@ -22,6 +22,7 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronage.operators.dealing import dealt
 from patronage.operators.histories import N, state_grain
 from patronage.plans.subscriptions import CHURN, CID, DATE, PLAN, TRIAL
 from patronage.sources.tables import read_table
@@ -38,7 +39,7 @@ def churn_examples(subs: DataFrame, plans: DataFrame) -> DataFrame:
     of the features does not depend on the codes; unknown plans share a number."""
     codes = plans.select(PLAN).distinct()
     places = codes.select(PLAN, (F.row_number().over(Window.orderBy(PLAN)) + UNKNOWN_PLAN).alias("place"))
-    steps = state_grain(subs, CID, DATE, PLAN).drop(N)
+    steps = dealt(state_grain(subs, CID, DATE, PLAN), subs.count(), CID).drop(N)
     w = Window.partitionBy(CID).orderBy(DATE, PLAN)
     whole = Window.partitionBy(CID)
     previous_plan = F.lag(PLAN).over(w)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from patronage.operators.dealing import dealt
 from patronage.operators.histories import N, state_grain
 from patronage.plans.subscriptions import CHURN, CID, DATE, PLAN, PLAN_DURATIONS_SQL, plan_durations
 from patronage.sources.tables import read_table, read_tables
@@ -48,7 +49,7 @@ def journey_paths(subs: DataFrame, plans: DataFrame) -> DataFrame:
     customers in percent, and the mean days from the first plan start to the last.
 
     A plan that follows directly on itself is one step; a plan without a name shows its id."""
-    steps = state_grain(subs, CID, DATE, PLAN).drop(N)
+    steps = dealt(state_grain(subs, CID, DATE, PLAN), subs.count(), CID).drop(N)
     named = steps.join(plans, PLAN, "left").withColumn("name", F.coalesce("plan_name", F.col(PLAN).cast("string")))
     # A customer's steps are distinct, so there are never more than plans times days.
     step = F.struct(DATE, PLAN, "name")

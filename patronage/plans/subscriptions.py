@@ -34,6 +34,7 @@ from patronage.functions.numbers import (
     ratio_half_up,
 )
 from patronage.operators.asof import snapshot_as_of, snapshot_times
+from patronage.operators.dealing import dealt
 from patronage.operators.histories import (
     N,
     earlier_count,
@@ -60,7 +61,8 @@ _KNOWN = "customer_id IS NOT NULL AND plan_id IS NOT NULL AND start_date IS NOT
 
 
 def _grain(subs: DataFrame, require_plan: bool = True) -> DataFrame:
-    return state_grain(subs, CID, DATE, PLAN, require_state=require_plan)
+    """The distinct plan starts with their counts, each customer's in one partition."""
+    return dealt(state_grain(subs, CID, DATE, PLAN, require_state=require_plan), subs.count(), CID)
 
 
 # --------------------------------------------------------------------------
@@ -415,7 +417,7 @@ SELECT s.customer_id, s.plan_id, s.start_date FROM s JOIN d
 def monthly_plan_counts(subs: DataFrame) -> DataFrame:
     """Distinct customers holding each plan at every month end, from the month
     of the earliest start to that of the latest."""
-    return month_end_holdings(subs, CID, DATE, PLAN).select(
+    return month_end_holdings(_grain(subs), CID, DATE, PLAN).select(
         "month_end", PLAN, F.col("holders").alias("customers")
     )
 
