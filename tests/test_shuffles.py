@@ -61,3 +61,14 @@ def test_plan_histories_get_partitions_by_their_number(stored, plan_of, monkeypa
     monkeypatch.setattr(dealing, "PARTITION_ROWS", 2)
     subs = stored("subs", "customer_id long, plan_id long, start_date date", [(i, 1, DAY) for i in range(ROWS)])
     assert dealt_by(plan_of(subscriptions.paid_retention_by_cohort(subs)), "customer_id") == {ROWS // 2}
+
+
+def test_order_facts_get_partitions_by_their_number(spark, plan_of, monkeypatch):
+    monkeypatch.setattr(dealing, "PARTITION_ROWS", 2)
+    items = spark.range(ROWS).selectExpr("id order_id", "id customer_id", "timestamp_ntz'2021-01-01 10:00:00' order_time")
+    runs = spark.range(ROWS).selectExpr(
+        "id order_id", "id runner_id", "timestamp_ntz'2021-01-01 10:09:00' pickup_time", "1.5 distance", "9L duration", "'' cancellation"
+    )
+    peaks = delivery_times.peak_open_orders(delivery.delivery_order_facts(items, runs))
+    assert re.search(rf", {ROWS // 2}\), REPARTITION_BY_NUM", plan_of(peaks))
+    assert [row[1:] for row in peaks.collect()] == [(ROWS, ROWS)]
