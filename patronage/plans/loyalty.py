@@ -28,6 +28,7 @@ from pyspark.sql import functions as F
 
 from patronage.functions.calendar import as_date
 from patronage.operators.asof import nearest_events
+from patronage.operators.dealing import dealt
 from patronage.functions.numbers import approx_distinct, percentage_half_up, ratio_half_up
 from patronage.operators.ranking import keep_max
 from patronage.plans._sql import half_up_sql
@@ -295,17 +296,27 @@ GROUP BY p.customer_id
 """
 
 
-def _promo_factor(
-    promo_days: int, rate: int, multiplier: int, bonus_products: Sequence[str]
-) -> Column:
+def _visit_values(
+    purchases: DataFrame, menu: DataFrame, rate: int, multiplier: int, bonus_products: Sequence[str]
+) -> DataFrame:
+    """Menu price (``amount``) and points without promotion (``points``) of each customer's
+    purchases per date."""
+    factor = _points_factor(F.col(NAME), rate, multiplier, bonus_products)
+    return (
+        purchases.join(_prices(menu), PID, "left")
+        .groupBy(CID, DATE)
+        .agg(F.sum(PRICE).alias("amount"), F.sum(F.col(PRICE) * factor).alias("points"))
+    )
+
+
+def _promo_points(promo_days: int, rate: int, multiplier: int) -> Column:
+    """The points of a visit: within the promotion all products earn the bonus."""
     in_promo = (
         F.col("join_date").isNotNull()
         & (F.col(DATE) >= F.col("join_date"))
         & (F.col(DATE) < F.date_add(F.col("join_date"), promo_days))
     )
-    return F.when(in_promo, F.lit(rate * multiplier)).otherwise(
-        _points_factor(F.col(NAME), rate, multiplier, bonus_products)
-    )
+    return F.when(in_promo, F.col("amount") * F.lit(rate * multiplier)).otherwise(F.col("points"))
 
 
 def promo_points(
@@ -323,14 +334,11 @@ def promo_points(
     otherwise bonus products earn it.  Doubling does not stack.  Non-members
     are included."""
     rows = _known_customers(purchases).where(F.col(DATE) <= F.lit(as_date(through)))
-    joined = (
-        purchase_grain(rows)
-        .join(members.select(CID, "join_date"), CID, "left")
-        .join(_prices(menu), PID, "left")
-    )
-    factor = _promo_factor(promo_days, rate, multiplier, bonus_products)
-    return joined.groupBy(CID).agg(
-        F.sum(F.col(PRICE) * factor * F.col("n")).cast(AMOUNT).alias("total_points")
+    visits = _visit_values(rows, menu, rate, multiplier, bonus_products)
+    return (
+        visits.join(members.select(CID, "join_date"), CID, "left")
+        .groupBy(CID)
+        .agg(F.sum(_promo_points(promo_days, rate, multiplier)).cast(AMOUNT).alias("total_points"))
     )
 
 
@@ -787,28 +795,18 @@ def loyalty_customer_summary(
     bonus_products: Sequence[str] = BONUS_PRODUCTS,
 ) -> DataFrame:
     """One row per customer found in purchases or members: spend, visit days,
-    points, promotion points, membership flag and join date.  One pass over the
-    purchase grain computes all four measures."""
-    joined = (
-        purchase_grain(_known_customers(purchases))
-        .join(members.select(CID, "join_date"), CID, "left")
-        .join(_prices(menu), PID, "left")
+    points, promotion points, membership flag and join date.  Purchases are summed
+    per visit first, so all four measures come from one row per customer and date."""
+    visits = dealt(
+        _visit_values(_known_customers(purchases), menu, rate, multiplier, bonus_products), purchases.count(), CID
     )
-    amount = F.col(PRICE) * F.col("n")
+    joined = visits.join(members.select(CID, "join_date"), CID, "left")
+    through_then = F.col(DATE) <= F.lit(as_date(through))
     measures = joined.groupBy(CID).agg(
-        F.sum(amount).cast(AMOUNT).alias("total_amount"),
+        F.sum("amount").cast(AMOUNT).alias("total_amount"),
         F.count_distinct(DATE).alias("days_visited"),
-        F.sum(amount * _points_factor(F.col(NAME), rate, multiplier, bonus_products))
-        .cast(AMOUNT)
-        .alias("total_points"),
-        F.sum(
-            F.when(
-                F.col(DATE) <= F.lit(as_date(through)),
-                amount * _promo_factor(promo_days, rate, multiplier, bonus_products),
-            )
-        )
-        .cast(AMOUNT)
-        .alias("promo_points"),
+        F.sum("points").cast(AMOUNT).alias("total_points"),
+        F.sum(F.when(through_then, _promo_points(promo_days, rate, multiplier))).cast(AMOUNT).alias("promo_points"),
     )
     membership = members.select(CID, "join_date", F.lit(True).alias("is_member"))
     return measures.join(membership, CID, "full").select(

@@ -72,3 +72,10 @@ def test_order_facts_get_partitions_by_their_number(spark, plan_of, monkeypatch)
     peaks = delivery_times.peak_open_orders(delivery.delivery_order_facts(items, runs))
     assert re.search(rf", {ROWS // 2}\), REPARTITION_BY_NUM", plan_of(peaks))
     assert [row[1:] for row in peaks.collect()] == [(ROWS, ROWS)]
+
+
+def test_customer_summary_gets_partitions_by_its_number(sales, plan_of, monkeypatch):
+    monkeypatch.setattr(dealing, "PARTITION_ROWS", 2)
+    plan = plan_of(loyalty.loyalty_customer_summary(*sales))
+    assert dealt_by(plan, "customer_id") == {ROWS // 2}
+    assert "product_id" not in shuffled(plan)
