@@ -161,7 +161,7 @@ def favorite_products(purchases: DataFrame, menu: DataFrame) -> DataFrame:
         .join(menu.select(PID, NAME).where(F.col(NAME).isNotNull()), PID, "inner")
     )
     counts = named.groupBy(CID, NAME).agg(F.count(F.lit(1)).alias("order_count"))
-    return keep_max(counts, "order_count", by=[CID])
+    return keep_max(dealt(counts, purchases.count(), CID), "order_count", by=[CID])
 
 
 FAVORITE_PRODUCTS_SQL = """

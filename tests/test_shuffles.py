@@ -79,3 +79,8 @@ def test_customer_summary_gets_partitions_by_its_number(sales, plan_of, monkeypa
     plan = plan_of(loyalty.loyalty_customer_summary(*sales))
     assert dealt_by(plan, "customer_id") == {ROWS // 2}
     assert "product_id" not in shuffled(plan)
+
+
+def test_favorites_get_partitions_by_their_number(sales, plan_of, monkeypatch):
+    monkeypatch.setattr(dealing, "PARTITION_ROWS", 2)
+    assert dealt_by(plan_of(loyalty.favorite_products(*sales[:2])), "customer_id") == {ROWS // 2}
