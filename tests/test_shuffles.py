@@ -84,3 +84,17 @@ def test_customer_summary_gets_partitions_by_its_number(sales, plan_of, monkeypa
 def test_favorites_get_partitions_by_their_number(sales, plan_of, monkeypatch):
     monkeypatch.setattr(dealing, "PARTITION_ROWS", 2)
     assert dealt_by(plan_of(loyalty.favorite_products(*sales[:2])), "customer_id") == {ROWS // 2}
+
+
+def test_item_reports_shuffle_no_texts_that_they_can_do_without(stored, plan_of):
+    items = stored(
+        "items",
+        "order_id long, customer_id long, pizza_id long, exclusions string, extras string",
+        [(i, i, 1, "2", "") for i in range(ROWS)],
+    )
+    runs = stored("runs", "order_id long, cancellation string", [(1, "")])
+    names = stored("names", "pizza_id long, pizza_name string", [(1, "Margherita")])
+    toppings = stored("toppings", "topping_id long, topping_name string", [(2, "Cheese")])
+    for report in (delivery.customization_counts, delivery.fully_customized_count):
+        assert not {"exclusions", "extras"} & shuffled(plan_of(report(items, runs)))
+    assert "pizza_name" not in shuffled(plan_of(delivery.item_labels(items, names, toppings)))
