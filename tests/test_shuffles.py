@@ -98,3 +98,8 @@ def test_item_reports_shuffle_no_texts_that_they_can_do_without(stored, plan_of)
     for report in (delivery.customization_counts, delivery.fully_customized_count):
         assert not {"exclusions", "extras"} & shuffled(plan_of(report(items, runs)))
     assert "pizza_name" not in shuffled(plan_of(delivery.item_labels(items, names, toppings)))
+
+
+def test_first_purchases_and_promotion_points_shuffle_no_more_than_needed(sales, plan_of):
+    assert "Window" not in plan_of(loyalty.first_purchase(*sales[:2]))
+    assert "product_id" not in shuffled(plan_of(loyalty.promo_points(*sales)))
