@@ -268,6 +268,30 @@ def test_search_equals_scoring_every_pair(docs, texts, monkeypatch):
         assert sorted(got[query]) == sorted(scores)[:5]
 
 
+def test_search_keeps_only_copies_that_can_be_found():
+    """Of fifty equal texts, the three with the smallest ids are indexed for the three best."""
+    texts = pa.array(["red stone"] * 50 + ["old story", "stone red red"])
+    row = search._shard([(pa.array(range(52, 0, -1)), *search._distinct_words(texts))])
+    shard = search.Shard({name: column[0] for name, column in row.items()}, 2.0, wanted=3)
+    assert sorted(shard.ids.to_numpy()[np.unique(shard.document)]) == [1, 2, 3, 4, 5]
+
+
+def test_search_finds_the_same_with_and_without_a_table_of_common_words(docs, monkeypatch):
+    table = docs.select(F.col("doc_id").alias("id"), F.coalesce("text", F.lit("")).alias("text"))
+    found = []
+    for share in (0, 1 / 32, 1):
+        monkeypatch.setattr(search, "COMMON_SHARE", share)
+        row = search._shard([(pa.array(rows["id"]), *search._distinct_words(pa.array(rows["text"])))
+                             for rows in [table.toArrow().to_pydict()]])
+        shard = search.Shard({name: column[0] for name, column in row.items()}, 100.0, wanted=5, block_size=4)
+        word = np.arange(0, len(shard.words), 3)
+        asked = search.Queries(pa.array([1, 2]), np.array([0, 40, len(word)]), shard.words, word, 1 + word % 7 / 2)
+        found.append(shard.best(asked, np.zeros(2)))
+    assert len(found[0][0]) >= 10
+    for other in found[1:]:
+        assert all((a == b).all() for a, b in zip(found[0], other, strict=True))
+
+
 def test_classifiers_learn_from_labels(spark):
     """Made-up texts: shouted junk is poor, and the invented insult 'grobnik' is toxic."""
     draw = random.Random(3)
