@@ -216,6 +216,28 @@ def test_language_model_learns_from_every_word():
     assert (weights[:, 1] > 0).all()
 
 
+def test_language_model_adds_up_rare_and_frequent_rows():
+    draw = np.random.default_rng(3)
+    row = draw.permutation(np.repeat([2, 3, 5, 7, 11], [1, 2, language_model.FEW, language_model.FEW + 1, 300]))
+    values = draw.normal(size=(len(row), 4))
+    rows, total = language_model.sums_by_row(values, row)
+    assert rows.tolist() == [2, 3, 5, 7, 11]
+    assert total == pytest.approx(np.stack([values[row == each].sum(axis=0) for each in rows]))
+
+
+def test_language_model_changes_only_classes_seen_in_a_context():
+    """One step over two words, against the same step written out for every weight."""
+    context, kind = np.array([[0, 1, 2], [0, 1, 3]]), np.array([4, 5])
+    seen = np.zeros((4, language_model.CLASSES), np.float32)
+    seen[context[0], 4] = seen[context[1], 5] = 1
+    weights = np.zeros_like(seen)
+    language_model.improve(weights, seen, context, kind)
+    slope = np.full((2, language_model.CLASSES), 1 / language_model.CLASSES)
+    slope[[0, 1], kind] -= 1
+    total = np.stack([slope.sum(axis=0), slope.sum(axis=0), *slope]) * (seen > 0)
+    assert weights == pytest.approx(-language_model.RATE * total / np.sqrt(total**2 + 1), abs=1e-6)
+
+
 def test_language_model_scores_do_not_depend_on_parts(docs, monkeypatch):
     """Counts of all parts reach every part, whatever their number."""
     texts = docs.select(F.col("doc_id").alias("id"), "text")
