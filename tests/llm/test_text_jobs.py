@@ -200,6 +200,24 @@ def test_language_model_keeps_every_context_apart():
     assert (part.row >= 0).sum() > 0.999 * 300_000
 
 
+def test_language_model_asks_for_five_figures_a_word():
+    """Three contexts, and the word in two of them; the rest follows from the contexts of the next word."""
+    words = " ".join(f"w{n}" for n in range(10_000))
+    part = language_model.read_part(pa.table({"text": [words], "trains": [True]}))
+    assert len(part.keys) <= 5 * 10_001
+
+
+@pytest.mark.parametrize("key_bits", [32, 41, 64])
+def test_language_model_tells_keys_of_any_length(key_bits):
+    draw = np.random.default_rng(key_bits)
+    keys = draw.integers(0, (1 << 64) - 1, 3000, np.uint64, endpoint=True)
+    shift = np.uint64(64 - key_bits)
+    for told in (np.sort(keys), np.unique(keys >> shift << shift), np.unique(np.append(keys, keys >> shift << shift))):
+        names = ("keys", "is_long", "rest")
+        row = dict(zip(names, language_model._pack_keys(told, key_bits), strict=True))
+        assert (language_model._unpack_keys(row, key_bits) == told).all()
+
+
 def test_language_model_has_more_places_for_more_words():
     few, many, most = (language_model.place_bits(tokens) for tokens in (0, 10**9, 10**30))
     assert (few, most) == (language_model.LEAST_PLACE_BITS, 64)
