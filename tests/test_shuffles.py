@@ -70,7 +70,9 @@ def test_order_facts_get_partitions_by_their_number(spark, plan_of, monkeypatch)
         "id order_id", "id runner_id", "timestamp_ntz'2021-01-01 10:09:00' pickup_time", "1.5 distance", "9L duration", "'' cancellation"
     )
     peaks = delivery_times.peak_open_orders(delivery.delivery_order_facts(items, runs))
-    assert re.search(rf", {ROWS // 2}\), REPARTITION_BY_NUM", plan_of(peaks))
+    plan = plan_of(peaks)
+    assert re.search(rf", {ROWS // 2}\), REPARTITION_BY_NUM", plan)
+    assert len(re.findall(r"^\(\d+\) \w+Join", plan, re.M)) == 1  # that of orders and deliveries
     assert [row[1:] for row in peaks.collect()] == [(ROWS, ROWS)]
 
 
