subscription_batch: build plan histories once for all queries

Symptom: subscription_batch wrote 320 MB to shuffles for an input of about 0.01 GB.
Evidence: Six of its twelve queries each counted the distinct plan starts and then dealt them to their customers, which shuffles nearly all rows twice; the plan mix after the trial shuffled them once more to find each customer's first date.
Fix: The histories are built once, kept on the executors' disks while the results are written, and released afterwards. The first date after a trial comes from a window over each customer's history instead of a join.
Effect, together with 1 more commit on this code: at 1 GB of input CPU 635 -> 733 s, shuffle 3.57 -> 1.10 GB, spill 0.00 -> 0.00 GB, read 0.85 -> 1.46 GB, longest task 3 -> 5 s, peak JVM execution memory of a task 185 -> 176 MB; at 6 GB of input CPU 2915 -> 2514 s, shuffle 21.69 -> 6.67 GB, spill 0.00 -> 0.00 GB, read 5.09 -> 9.29 GB, longest task 11 -> 14 s, peak JVM execution memory of a task 1107 -> 1107 MB; with hot keys, at 1 GB of input CPU 766 -> 690 s, shuffle 3.04 -> 0.96 GB, spill 0.00 -> 0.00 GB, read 0.81 -> 1.27 GB, longest task 4 -> 5 s, peak JVM execution memory of a task 302 -> 302 MB.

@@ -14,9 +14,11 @@ session's ``spark.checkpoint.dir``.
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 
 from patronage.plans import delivery, loyalty, subscriptions
@@ -46,6 +48,19 @@ def write_results(spark: SparkSession, results: Mapping[str, DataFrame], output_
     return spark.createDataFrame(counts, "result_name STRING, rows BIGINT")
 
 
+@contextmanager
+def kept(*tables: DataFrame) -> Iterator[None]:
+    """Keep the tables on the executors' disks while the block runs, so that each is computed
+    once for all queries built on it."""
+    try:
+        for table in tables:
+            table.persist(StorageLevel.DISK_ONLY).count()
+        yield
+    finally:
+        for table in tables:
+            table.unpersist()
+
+
 def _output(spark: SparkSession, job: str, tables_dir: str, output_dir: str | None) -> str:
     return output_dir or f"{job_dir(spark, job, tables_dir)}/tables"
 
@@ -151,7 +166,8 @@ def subscription_batch(spark: SparkSession, tables_dir: str, output_dir: str | N
         "days_to_annual_histogram": subscriptions.days_to_annual_histogram(subs),
         "downgrades": subscriptions.downgrades(subs),
     }
-    return write_results(spark, results, _output(spark, "subscription_batch", tables_dir, output_dir))
+    with kept(subscriptions.plan_histories(subs)):
+        return write_results(spark, results, _output(spark, "subscription_batch", tables_dir, output_dir))
 
 
 def _row_counts_sql(queries: Mapping[str, str]) -> str:

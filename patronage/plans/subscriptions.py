@@ -60,9 +60,17 @@ DEFAULT_AS_OF = "2020-12-31"
 _KNOWN = "customer_id IS NOT NULL AND plan_id IS NOT NULL AND start_date IS NOT NULL"
 
 
+def plan_histories(subs: DataFrame) -> DataFrame:
+    """The distinct plan starts with their counts, each customer's in one partition.
+
+    Most queries begin with this table. Where it is persisted, Spark finds it in their plans, and
+    they all read that copy."""
+    return dealt(state_grain(subs, CID, DATE, PLAN, require_state=False), subs.count(), CID)
+
+
 def _grain(subs: DataFrame, require_plan: bool = True) -> DataFrame:
-    """The distinct plan starts with their counts, each customer's in one partition."""
-    return dealt(state_grain(subs, CID, DATE, PLAN, require_state=require_plan), subs.count(), CID)
+    histories = plan_histories(subs)
+    return histories.where(F.col(PLAN).isNotNull()) if require_plan else histories
 
 
 # --------------------------------------------------------------------------
@@ -360,8 +368,8 @@ def post_trial_plan_mix(subs: DataFrame) -> DataFrame:
     customer's earliest non-trial date, same-day trial rows included in the
     denominator."""
     grain = _grain(subs, require_plan=False)
-    firsts = grain.where(F.col(PLAN) != TRIAL).groupBy(CID).agg(F.min(DATE).alias(DATE))
-    taken = grain.join(firsts, [CID, DATE], "left_semi")
+    first = F.min(F.when(F.col(PLAN) != TRIAL, F.col(DATE))).over(Window.partitionBy(CID))
+    taken = grain.withColumn("first_date", first).where(F.col(DATE) == F.col("first_date"))
     return _plan_mix(taken, [1, 2, 3, 4])
 
 
